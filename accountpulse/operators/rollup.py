@@ -63,6 +63,7 @@ class Membership:
 
     kind: str
     keys: DataFrame  # one column of ids
+    broadcast: bool = False  # ship the keys to every task (only for a key set of proven size)
 
 
 def distinct_rollup(df: DataFrame, group: Sequence[str], entities: Sequence[Entity],
@@ -96,11 +97,12 @@ def distinct_rollup(df: DataFrame, group: Sequence[str], entities: Sequence[Enti
     n_flags = max([sum(isinstance(m, DistinctCount) for m in ms) for ms in by_kind.values()] + [0])
     n_vals = max([sum(isinstance(m, OnceSum) for m in ms) for ms in by_kind.values()] + [0])
     slot_of: dict[str, str] = {}
+    code = {e.kind: i for i, e in enumerate(entities)}  # kinds travel as small integers
 
     def record(e: Entity) -> str:
         flags = [m for m in by_kind[e.kind] if isinstance(m, DistinctCount)]
         vals = [m for m in by_kind[e.kind] if isinstance(m, OnceSum)]
-        fields = [f"'kind', '{e.kind}'", f"'id', `_id_{e.kind}`"]
+        fields = [f"'kind', CAST({code[e.kind]} AS TINYINT)", f"'id', `_id_{e.kind}`"]
         for j in range(n_flags):
             if j < len(flags):
                 slot_of[flags[j].name] = f"f{j}"
@@ -115,8 +117,10 @@ def distinct_rollup(df: DataFrame, group: Sequence[str], entities: Sequence[Enti
                 fields.append(f"'v{j}', CAST(NULL AS DECIMAL(18,6))")
         return "named_struct(" + ", ".join(fields) + ")"
 
-    generator = F.expr("inline(array(" + ", ".join(record(e) for e in entities) + "))")
-    records = prepared.select(*group, generator).where(F.col("id").isNotNull())
+    # Records whose id is NULL are never built: the array keeps only the entities present.
+    generator = F.expr("inline(filter(array(" + ", ".join(
+        f"CASE WHEN `_id_{e.kind}` IS NOT NULL THEN {record(e)} END" for e in entities) + "), r -> r IS NOT NULL))")
+    records = prepared.select(*group, generator)
     slots = [f"f{j}" for j in range(n_flags)] + [f"v{j}" for j in range(n_vals)]
     # Step 1: one record per (group, kind, id); flags OR-ed, one value kept per key.
     per_id = records.groupBy(*group, "kind", "id").agg(*[F.expr(f"max({x}) AS {x}") for x in slots])
@@ -125,9 +129,11 @@ def distinct_rollup(df: DataFrame, group: Sequence[str], entities: Sequence[Enti
     if membership is not None and member_names:
         # Joined on (kind, id) so records of other kinds pass through unmatched; the
         # plan stays a single pass over the input (no branch per kind).
-        keys = (membership.keys.select(F.lit(membership.kind).alias("kind"),
+        keys = (membership.keys.select(F.lit(code[membership.kind]).cast("tinyint").alias("kind"),
                                        F.col(membership.keys.columns[0]).cast("string").alias("id"))
                 .where(F.col("id").isNotNull()).distinct().withColumn("_member", F.lit(True)))
+        if membership.broadcast:
+            keys = F.broadcast(keys)
         per_id = per_id.join(keys, ["kind", "id"], "left")
     elif member_names:
         raise ValueError("measures need membership but none was given")
@@ -138,9 +144,9 @@ def distinct_rollup(df: DataFrame, group: Sequence[str], entities: Sequence[Enti
         slot = slot_of[m.name]
         if isinstance(m, DistinctCount):
             member = " AND coalesce(_member, false)" if m.needs_member else ""
-            aggs.append(F.expr(f"CAST(count(CASE WHEN kind = '{m.kind}' AND {slot}{member} THEN 1 END) AS BIGINT)"
+            aggs.append(F.expr(f"CAST(count(CASE WHEN kind = {code[m.kind]} AND {slot}{member} THEN 1 END) AS BIGINT)"
                                f" AS `{m.name}`"))
         else:
-            aggs.append(F.expr(f"coalesce(sum(CASE WHEN kind = '{m.kind}' THEN {slot} END), "
+            aggs.append(F.expr(f"coalesce(sum(CASE WHEN kind = {code[m.kind]} THEN {slot} END), "
                                f"CAST(0 AS DECIMAL(28,6))) AS `{m.name}`"))
     return per_id.groupBy(*group).agg(*aggs)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..config import ReportConfig
 from ..functions.timefns import before_local_today, local_date, month_label
+from ..operators.broadcast import is_small
 from ..operators.rollup import DistinctCount, Entity, Membership, OnceSum, distinct_rollup
 from ..sources.schemas import APP_SOURCES
 from .attribution import attributed_ledger
@@ -209,7 +210,9 @@ def monthly_rollup(tables, cfg: ReportConfig, paths: Sequence[str], names: Seque
     rows = rows.withColumn("month", month_label("date"))
     membership = None
     if any(isinstance(m, DistinctCount) and m.needs_member for m in wanted):
-        membership = Membership("user", tables["profiles"].select("_id"))
+        profiles = tables["profiles"].select("_id")
+        small = is_small(profiles, cfg.broadcast_max_rows, cache_key=(id(tables), "profiles", cfg.broadcast_max_rows))
+        membership = Membership("user", profiles, broadcast=small)
     return distinct_rollup(rows, GROUP, ents, wanted, membership)
 
 
