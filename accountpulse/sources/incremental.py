@@ -21,10 +21,11 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 c = F.col
-PROGRESS_SCHEMA = StructType([StructField("batch", LongType()), StructField("last_synced_at", TimestampType())])
+# The sync time is kept as ISO-8601 text with microseconds, so a resumed run compares exact values.
+PROGRESS_SCHEMA = StructType([StructField("batch", LongType()), StructField("last_synced_at", StringType())])
 
 
 def read_progress(spark: SparkSession, target: str) -> tuple[int, dt.datetime] | None:
@@ -34,11 +35,11 @@ def read_progress(spark: SparkSession, target: str) -> tuple[int, dt.datetime] |
                 .orderBy(F.desc("batch")).limit(1).collect())
     except AnalysisException:
         return None
-    return (rows[0]["batch"], rows[0]["last_synced_at"]) if rows else None
+    return (rows[0]["batch"], dt.datetime.fromisoformat(rows[0]["last_synced_at"])) if rows else None
 
 
 def write_progress(spark: SparkSession, target: str, batch: int, last: dt.datetime) -> None:
-    marker = spark.createDataFrame([(batch, last)], PROGRESS_SCHEMA)
+    marker = spark.createDataFrame([(batch, last.isoformat())], PROGRESS_SCHEMA)
     marker.coalesce(1).write.mode("overwrite").json(os.path.join(target, "_progress", f"n={batch}"))
 
 
