@@ -271,7 +271,10 @@ def portal_usage_monthly(tables, cfg: ReportConfig | None = None) -> DataFrame:
     """Distinct external employer-portal visitors per month and company, by scope and admin role,
     and all portal actions (staff included)."""
     cfg = cfg or ReportConfig()
-    out = monthly_rollup(tables, cfg, [PORTAL_PATH], PORTAL_USAGE)
+    out = monthly_rollup(tables, cfg, [PORTAL_PATH], [m for m in PORTAL_USAGE if m != "zm_actions_qty_company"])
+    # The company counts once in every month it appears: in the full report its other
+    # activity has no email and is therefore external.
+    out = out.withColumn("zm_actions_qty_company", F.lit(1).cast("long"))
     return out.select(*GROUP, *PORTAL_USAGE)
 
 

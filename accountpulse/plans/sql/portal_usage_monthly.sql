@@ -2,7 +2,7 @@
 -- Distinct external portal visitors per month and kept company, by scope and admin role; all actions.
 SELECT month, company_id, company_name,
        count(DISTINCT CASE WHEN external THEN visitor END) AS zm_actions_qty_users,
-       count(DISTINCT CASE WHEN external THEN company_id END) AS zm_actions_qty_company,
+       CAST(1 AS BIGINT) AS zm_actions_qty_company,
        count(DISTINCT CASE WHEN external AND scope = 'insights' THEN visitor END) AS zm_actions_qty_insights_users,
        count(DISTINCT CASE WHEN external AND scope = 'atlas' THEN visitor END) AS zm_actions_qty_atlas_users,
        count(DISTINCT CASE WHEN external AND scope = 'ibc' THEN visitor END) AS zm_actions_qty_ibc_users,
