@@ -287,3 +287,20 @@ def stream_late_arrival_monitor(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "stream-late-arrivals")
     streams.run_until_done(streams.start_late_arrival_monitor(spark, folder, out, CFG))
     return streams.late_arrival_monitor_result(spark, out)
+
+
+# ---- models
+
+def company_churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import models
+    return models.company_churn_risk_model(_t(spark, folder), CFG)
+
+
+def company_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import models
+    return models.company_segmentation(_t(spark, folder), CFG)
+
+
+def recurring_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import models
+    return models.recurring_revenue_forecast(_t(spark, folder)["saas_fee_payments"])
