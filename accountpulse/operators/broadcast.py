@@ -28,3 +28,13 @@ def is_small(df: DataFrame, max_rows: int, cache_key: tuple | None = None) -> bo
 def broadcast_if_small(df: DataFrame, max_rows: int, cache_key: tuple | None = None) -> DataFrame:
     """``F.broadcast(df)`` when ``df`` is proven to have at most ``max_rows`` rows, else ``df``."""
     return F.broadcast(df) if is_small(df, max_rows, cache_key) else df
+
+
+def spread_null_key(key, row_key) -> "F.Column":
+    """A join key that equals ``key`` when it is set and otherwise a per-row value no real key can have.
+
+    In a shuffle join every row with a NULL key hashes to the same partition; rows
+    that cannot match anyway are spread by their own id instead (the NUL prefix
+    keeps them from matching a dimension key).
+    """
+    return F.coalesce(key.cast("string"), F.concat(F.lit("\u0000"), row_key.cast("string")))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ReportConfig
-from ..operators.broadcast import broadcast_if_small
+from ..operators.broadcast import broadcast_if_small, spread_null_key
 from .ledger import LEDGER_COLUMNS, wide_ledger
 
 
@@ -57,7 +57,9 @@ def plan_dim(tables, cfg: ReportConfig) -> DataFrame:
 def attribute_companies(rows: DataFrame, tables, cfg: ReportConfig, contract_col: str = "contract_id",
                         ref_col: str | None = "company_ref") -> DataFrame:
     """Add ``company_id``, ``company_name`` and ``contract_type``; drop rows of no kept account."""
-    out = rows.join(contract_dim(tables, cfg), F.col(contract_col) == F.col("_contract_key"), "left")
+    spread = F.col("row_id") if "row_id" in rows.columns else F.monotonically_increasing_id()
+    rows = rows.withColumn("_ck", spread_null_key(F.col(contract_col), spread))
+    out = rows.join(contract_dim(tables, cfg), F.col("_ck") == F.col("_contract_key"), "left").drop("_ck")
     company = F.col("_contract_company")
     if ref_col is not None:
         company = F.coalesce(company, F.col(ref_col))
@@ -79,7 +81,10 @@ def attribute_plans(rows: DataFrame, tables, cfg: ReportConfig) -> DataFrame:
     No access-code table is read, so an access code never makes a row eligible on
     its own: eligible = corp and the plan is active.
     """
-    out = rows.join(plan_dim(tables, cfg), F.col("plan_id") == F.col("_plan_key"), "left").drop("_plan_key")
+    spread = F.col("row_id") if "row_id" in rows.columns else F.monotonically_increasing_id()
+    rows = rows.withColumn("_pk", spread_null_key(F.col("plan_id"), spread))
+    out = (rows.join(plan_dim(tables, cfg), F.col("_pk") == F.col("_plan_key"), "left")
+           .drop("_plan_key", "_pk"))
     if "sub_status" not in out.columns:
         out = out.withColumn("sub_status", F.lit(None).cast("string"))
     corp = corp_flag(F.col("plan_type"), F.col("sub_status"), F.col("subscription_id"))
@@ -107,7 +112,8 @@ def account_attribution(tables, cfg: ReportConfig | None = None) -> DataFrame:
     rows = attributed_ledger(tables, cfg)
     profiles = tables["profiles"].select(F.col("_id").alias("_client")).distinct()
     profiles = profiles.withColumn("is_client", F.lit(True))
-    rows = rows.join(_dim(tables, "profiles", profiles, cfg), F.col("user_id") == F.col("_client"), "left")
+    rows = rows.withColumn("_uk", spread_null_key(F.col("user_id"), F.col("row_id")))
+    rows = rows.join(_dim(tables, "profiles", profiles, cfg), F.col("_uk") == F.col("_client"), "left")
     return rows.select(
         "path", "date", "row_id", "user_id", "company_id", "company_name", "contract_type", "plan_type",
         "plan_active", "eligible_category", "sub_status",
