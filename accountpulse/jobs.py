@@ -62,6 +62,11 @@ def session_user_fallback(spark: SparkSession, folder: str) -> DataFrame:
     return session_jobs.session_user_fallback(t["sessions"], t["session_taxonomy"])
 
 
+def client_monthly_facts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return session_jobs.client_monthly_facts(t["sessions"], t["app_actions"], CFG)
+
+
 def paid_session_flags(spark: SparkSession, folder: str) -> DataFrame:
     return session_jobs.paid_session_flags(_t(spark, folder)["sessions"], CFG)
 

@@ -162,3 +162,49 @@ def test_fanout_safe_sum_empty_group_is_zero(spark):
     df = spark.createDataFrame([("g", "a", d(10))], "g string, k string, v decimal(18,6)")
     out = fanout_safe_sum(df, ["g"], "k", "v", where=F.col("v") < 0).first()["total"]
     assert float(out) == 0.0
+
+
+def test_client_monthly_facts_pairs_groups_on_month_and_user(spark):
+    """A user with two session groups and two content groups in a month gets all four pairings;
+    repeated rows count once; a month with only contents keeps the user and leaves session
+    columns NULL; sessions after today or not exactly 'paid' do not count."""
+    from accountpulse.plans.sessions import client_monthly_facts
+
+    def act(aid, user, day, contract, sub, content):
+        return (aid, "content", day, user, contract, "p1", sub, None, content, "player", None, "open", None, None,
+                None, day)
+
+    def sess(event, user, day, contract, sub, status="paid"):
+        return (event, day, status, "Corporate Sponsored", "B2B", user, "1", contract, sub, "p1", None, d(10),
+                d(0), d(0), d(5), day)
+
+    t = frames(
+        spark,
+        sessions=[
+            sess("e1", "u1", ts(2024, 2, 3, 12), "k1", "s1"),
+            sess("e1", "u1", ts(2024, 2, 3, 12), "k1", "s1"),
+            sess("e2", "u1", ts(2024, 2, 9, 12), "k1", "s1"),
+            sess("e3", "u1", ts(2024, 2, 10, 12), "k2", None),
+            sess("e4", "u1", ts(2024, 2, 11, 12), "k1", "s1", status="Paid"),
+            sess("e5", "u1", ts(2024, 3, 20, 12), "k1", "s1"),
+            sess("e6", None, ts(2024, 2, 11, 12), "k1", "s1"),
+        ],
+        app_actions=[
+            act("a1", "u1", ts(2024, 2, 4, 12), "k1", "s1", "c1"),
+            act("a2", "u1", ts(2024, 2, 5, 12), "k1", "s1", "c1"),
+            act("a3", "u1", ts(2024, 2, 6, 12), "k1", "s1", "c2"),
+            act("a4", "u1", ts(2024, 2, 7, 12), None, None, "c3"),
+            act("a5", "u2", ts(2024, 1, 7, 12), "k9", "s9", "c3"),
+            act("a6", "u2", ts(2024, 1, 8, 12), "k9", "s9", None),
+        ],
+    )
+    cfg = ReportConfig(as_of=dt.date(2024, 3, 15))
+    got = [tuple(r) for r in client_monthly_facts(t["sessions"], t["app_actions"], cfg).collect()]
+    feb, jan = dt.date(2024, 2, 1), dt.date(2024, 1, 1)
+    assert sorted(got, key=repr) == sorted([
+        (feb, "u1", "k1", "s1", 2, "k1", 2),
+        (feb, "u1", "k1", "s1", 2, None, 1),
+        (feb, "u1", "k2", None, 1, "k1", 2),
+        (feb, "u1", "k2", None, 1, None, 1),
+        (jan, "u2", None, None, None, "k9", 1),
+    ], key=repr)
