@@ -222,7 +222,11 @@ def subscription_status_transitions(spark: SparkSession, folder: str) -> DataFra
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.data_quality_report(_t(spark, folder))
+    """Profiles every raw table, writes the profile as a table in a fresh folder of the
+    session's checkpoint folder, and fails the run if an identifying column has NULLs."""
+    from .sources.ingest import work_dir
+    report = quality.data_quality_report(_t(spark, folder))
+    return quality.write_quality_report(report, work_dir(spark, "data-quality"))
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:

@@ -255,3 +255,23 @@ def test_quality_report_matches_pandas(spark, data_dir):
         assert r["nulls"] == int(pdf[col].isna().sum())
         assert r["distinct_values"] == pdf[col].dropna().astype(str).nunique()
     assert rep[("plans", "id")]["dup_keys"] == len(pdf) - pdf["id"].nunique()
+
+
+def test_quality_report_is_written_and_fails_on_unfilled_identifiers(spark, scratch):
+    from accountpulse.plans.quality import data_quality_report, write_quality_report
+    from accountpulse.sources.schemas import SCHEMAS
+
+    def tables(company_rows):
+        out = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+        out["company"] = spark.createDataFrame(company_rows, SCHEMAS["company"])
+        return out
+
+    good = write_quality_report(data_quality_report(tables([(1, "A"), (2, "B"), (2, "B")])),
+                                os.path.join(scratch, "good"))
+    row = good.where("`table` = 'company' AND `column` = 'id'").collect()[0]
+    assert (row["rows"], row["nulls"], row["distinct_values"], row["dup_rows"], row["dup_keys"]) == (3, 0, 2, 1, 1)
+
+    bad_path = os.path.join(scratch, "bad")
+    with pytest.raises(ValueError, match="company"):
+        write_quality_report(data_quality_report(tables([(1, "A"), (None, "B")])), bad_path)
+    assert spark.read.parquet(bad_path).count() > 0
