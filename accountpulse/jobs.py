@@ -9,11 +9,13 @@ other parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .config import ReportConfig
 from .plans import attribution, contracts, fee_movement, health, ledger, measures, portal, product, quality
 from .plans import sessions as session_jobs
 from .plans import subscriptions
+from .functions.timefns import utc_date
 from .sources.tables import load_tables
 
 CFG = ReportConfig()
@@ -254,7 +256,10 @@ def incremental_sessions_upsert(spark: SparkSession, folder: str, n_batches: int
     from .sources import incremental, ingest
     src = _t(spark, folder)["sessions"]
     bounds = incremental.sync_bounds(src, n_batches)
-    out = incremental.upsert_by_key(spark, src, ingest.work_dir(spark, "sessions-upsert"), "event_id", bounds)
+    # Stored by month of the session: a batch of new syncs rewrites only the months it reaches.
+    month = F.date_format(utc_date("day"), "yyyy-MM")
+    out = incremental.upsert_by_key(spark, src, ingest.work_dir(spark, "sessions-upsert"), "event_id", bounds,
+                                    part=month)
     return out.select("event_id", "status", "_synced_at")
 
 

@@ -10,22 +10,31 @@ overwritten, so nothing is doubled).
 
 Every batch reads the previous state back from storage, which also keeps the
 lineage of a long run short.
+
+The upsert target is split by a partition expression (for sessions, the month of
+the session), and a batch rewrites only the partitions it touches, so the cost
+of a batch follows the batch and the months it reaches, not the whole table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 c = F.col
 # The sync time is kept as ISO-8601 text with microseconds, so a resumed run compares exact values.
-PROGRESS_SCHEMA = StructType([StructField("batch", LongType()), StructField("last_synced_at", StringType())])
+# An upsert marker also lists the partitions the batch rewrote and those that still hold rows.
+PROGRESS_SCHEMA = StructType([StructField("batch", LongType()), StructField("last_synced_at", StringType()),
+                              StructField("touched", ArrayType(StringType())),
+                              StructField("present", ArrayType(StringType()))])
+PART = "_part"
 
 
 def read_progress(spark: SparkSession, target: str) -> tuple[int, dt.datetime] | None:
@@ -38,11 +47,54 @@ def read_progress(spark: SparkSession, target: str) -> tuple[int, dt.datetime] |
     return (rows[0]["batch"], dt.datetime.fromisoformat(rows[0]["last_synced_at"])) if rows else None
 
 
-def write_progress(spark: SparkSession, target: str, batch: int, last: dt.datetime) -> None:
-    marker = spark.createDataFrame([(batch, last.isoformat())], PROGRESS_SCHEMA)
+def write_progress(spark: SparkSession, target: str, batch: int, last: dt.datetime,
+                   touched: Sequence[str] | None = None, present: Sequence[str] | None = None) -> None:
+    marker = spark.createDataFrame([(batch, last.isoformat(), touched, present)], PROGRESS_SCHEMA)
     marker.coalesce(1).write.mode("overwrite").json(os.path.join(target, "_progress", f"n={batch}"))
 
 
+def current_versions(spark: SparkSession, target: str) -> dict[str, int]:
+    """Partition value -> newest committed batch that rewrote it and left rows in it.
+
+    Read from the markers (one small row per batch); a partition a later batch emptied
+    is left out.
+    """
+    try:
+        rows = spark.read.schema(PROGRESS_SCHEMA).json(os.path.join(target, "_progress")).collect()
+    except AnalysisException:
+        return {}
+    latest: dict[str, tuple[int, bool]] = {}
+    for r in sorted(rows, key=lambda r: r["batch"]):
+        present = set(r["present"] or [])
+        for part in r["touched"] or []:
+            latest[part] = (r["batch"], part in present)
+    return {part: n for part, (n, has_rows) in latest.items() if has_rows}
+
+
+def _part_path(target: str, batch: int, part: str) -> str:
+    return os.path.join(target, f"v={batch}", f"{PART}={part}")
+
+
+def _read_parts(spark: SparkSession, target: str, schema: StructType, versions: dict[str, int],
+                parts: Iterable[str] | None = None) -> DataFrame:
+    """The stored rows of ``parts`` (all partitions when None), each from its current version."""
+    chosen = sorted(versions) if parts is None else sorted(set(parts) & set(versions))
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[_part_path(target, versions[p], p) for p in chosen])
+
+
+def _written_parts(spark: SparkSession, folder: str, schema: StructType) -> list[str]:
+    """Partition values that received files in ``folder`` (from its file listing; no data is read)."""
+    files = spark.read.schema(schema).parquet(folder).inputFiles()
+    found = set()
+    for f in files:
+        for piece in f.split("/"):
+            if piece.startswith(f"{PART}="):
+                found.add(unquote(piece[len(PART) + 1:]))
+    return sorted(found)
+
+
 def sync_bounds(source: DataFrame, n_batches: int, order: str = "_synced_at") -> list[dt.datetime]:
     """Upper bounds of ``n_batches`` equal-width ranges of ``order`` (the last is its maximum)."""
     lo, hi = source.agg(F.min(order), F.max(order)).first()
@@ -65,31 +117,47 @@ def _batches(source: DataFrame, bounds: Sequence[dt.datetime], start: dt.datetim
 
 
 def upsert_by_key(spark: SparkSession, source: DataFrame, target: str, key: str, bounds: Sequence[dt.datetime],
-                  order: str = "_synced_at", after_batch: Callable[[int], None] | None = None) -> DataFrame:
+                  order: str = "_synced_at", after_batch: Callable[[int], None] | None = None,
+                  part: Column | None = None) -> DataFrame:
     """Merge ``source`` into ``target`` batch by batch: per ``key``, a row replaces the stored one
     when its ``order`` value is greater or equal (ties between new rows: any).
 
-    Each batch writes a new version of the table (``v=<n>``) and then its marker; the
-    current table is the version named by the newest marker.
+    The table is stored split by ``part`` (an expression of a row giving a path-safe
+    string, e.g. its month; one partition when None). Batch ``n`` rewrites only the partitions it touches — those
+    of its own rows and those that already hold one of its keys, so a key whose row moves
+    to another partition is removed from the old one — into ``v=<n>/_part=<value>``,
+    then commits a marker naming them. The current table is, per partition, the newest
+    committed version.
     """
     cols = source.columns
+    schema = source.schema
+    part = F.lit("all") if part is None else F.coalesce(part.cast("string"), F.lit("none"))
     progress = read_progress(spark, target)
     n, last = progress if progress else (0, None)
-    current = spark.read.parquet(os.path.join(target, f"v={n}")) if progress else None
+    versions = current_versions(spark, target)
     for upper, batch in _batches(source.where(c(key).isNotNull()), bounds, last, order):
-        incoming = batch.select(*cols, F.lit(1).alias("_new"))
-        rows = incoming if current is None else current.select(*cols, F.lit(0).alias("_new")).unionByName(incoming)
+        incoming = batch.select(*cols, part.alias(PART), F.lit(1).alias("_new"))
+        stored_all = _read_parts(spark, target, schema, versions).select(*cols, part.alias(PART))
+        # Partitions reached by the batch: its own, and those holding one of its keys. Both are
+        # sets of partition values (bounded by the number of partitions), not rows.
+        moved = stored_all.select(key, PART).join(incoming.select(key).distinct(), key, "left_semi")
+        touched = sorted({r[0] for r in incoming.select(PART).union(moved.select(PART)).distinct().collect()})
+        stored = (_read_parts(spark, target, schema, versions, touched)
+                  .select(*cols, F.lit(0).alias("_new")))
+        rows = stored.unionByName(incoming.drop(PART))
         merged = (rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(c(order), c("_new"))).alias("_row"))
-                  .select("_row.*"))
+                  .select("_row.*").withColumn(PART, part))
         n += 1
-        merged.write.mode("overwrite").parquet(os.path.join(target, f"v={n}"))
-        write_progress(spark, target, n, upper)
-        current = spark.read.parquet(os.path.join(target, f"v={n}"))
+        folder = os.path.join(target, f"v={n}")
+        merged.write.mode("overwrite").partitionBy(PART).parquet(folder)
+        present = _written_parts(spark, folder, schema)
+        write_progress(spark, target, n, upper, touched, present)
+        for p in touched:
+            versions.pop(p, None)
+        versions.update({p: n for p in present})
         if after_batch:
             after_batch(n)
-    if current is None:
-        return spark.createDataFrame([], source.schema)
-    return current
+    return _read_parts(spark, target, schema, versions)
 
 
 def append_new_keys(spark: SparkSession, source: DataFrame, target: str, key: str, bounds: Sequence[dt.datetime],

@@ -78,16 +78,49 @@ def test_upsert_restart_equals_one_pass(spark, data_dir, scratch):
             raise Stop
 
     target = os.path.join(scratch, "upsert")
+    month = F.date_format("day", "yyyy-MM")
     with pytest.raises(Stop):
-        incremental.upsert_by_key(spark, src, target, "event_id", bounds, after_batch=crash_after_two)
+        incremental.upsert_by_key(spark, src, target, "event_id", bounds, after_batch=crash_after_two, part=month)
     assert incremental.read_progress(spark, target)[0] == 2
-    resumed = incremental.upsert_by_key(spark, src, target, "event_id", bounds)
+    resumed = incremental.upsert_by_key(spark, src, target, "event_id", bounds, part=month)
     expected = ingest.latest_per_key(src, "event_id")
     cols = ["event_id", "status", "_synced_at"]
     assert sorted(resumed.select(cols).collect()) == sorted(expected.select(cols).collect())
     assert incremental.read_progress(spark, target)[0] == 5
 
 
+def test_upsert_rewrites_only_reached_partitions_and_follows_moved_keys(spark, scratch):
+    from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+
+    schema = StructType([StructField("event_id", StringType()), StructField("day", TimestampType()),
+                         StructField("status", StringType()), StructField("_synced_at", TimestampType())])
+
+    def t(*a):
+        return dt.datetime(*a, tzinfo=dt.timezone.utc)
+
+    rows = [
+        ("e1", t(2024, 1, 10), "scheduled", t(2024, 1, 1)),
+        ("e2", t(2024, 2, 10), "scheduled", t(2024, 1, 1)),
+        ("e3", t(2024, 3, 10), "scheduled", t(2024, 1, 1)),
+        # later syncs: e1 is moved to March, e3 is paid, e4 is new in March
+        ("e1", t(2024, 3, 12), "paid", t(2024, 2, 1)),
+        ("e3", t(2024, 3, 10), "paid", t(2024, 2, 1)),
+        ("e4", t(2024, 3, 20), "paid", t(2024, 2, 1)),
+        # a stale repeat of e2 is ignored
+        ("e2", t(2024, 2, 10), "canceled", t(2023, 12, 1)),
+    ]
+    src = spark.createDataFrame(rows, schema)
+    target = os.path.join(scratch, "moves")
+    month = F.date_format("day", "yyyy-MM")
+    bounds = [t(2024, 1, 1), t(2024, 2, 1)]
+    out = incremental.upsert_by_key(spark, src, target, "event_id", bounds, part=month)
+    got = sorted((r["event_id"], r["status"], r["day"].month) for r in out.collect())
+    assert got == [("e1", "paid", 3), ("e2", "scheduled", 2), ("e3", "paid", 3), ("e4", "paid", 3)]
+    # The second batch rewrote January (e1 left it) and March, never February.
+    assert incremental.current_versions(spark, target) == {"2024-02": 1, "2024-03": 2}
+    assert not os.path.exists(os.path.join(target, "v=2", "_part=2024-02"))
+
+
 def test_append_restart_keeps_first_arrival(spark, data_dir, scratch):
     app = load_tables(spark, os.path.join(data_dir, "sf0.001"))["app_actions"]
     bounds = incremental.sync_bounds(app, 4)
