@@ -44,8 +44,10 @@ class ReportConfig:
     fixed_deduction_rate: Decimal = FIXED_DEDUCTION_RATE
     session_deduction_rate: Decimal = SESSION_DEDUCTION_RATE
     transaction_rate: Decimal = TRANSACTION_RATE
-    # Largest dimension (in rows) that is shipped whole to every task instead of shuffled.
+    # Largest dimension (in rows, and in bytes of values) that is shipped whole to every
+    # task instead of shuffled.
     broadcast_max_rows: int = 2_000_000
+    broadcast_max_bytes: int = 256 * 1024 * 1024
     extra: dict = field(default_factory=dict)
 
     def with_(self, **kw) -> "ReportConfig":

@@ -23,8 +23,8 @@ from .ledger import LEDGER_COLUMNS, wide_ledger
 
 
 def _dim(tables, name: str, df: DataFrame, cfg: ReportConfig) -> DataFrame:
-    key = (id(tables), name, tuple(df.columns), cfg.broadcast_max_rows)
-    return broadcast_if_small(df, cfg.broadcast_max_rows, cache_key=key)
+    key = (id(tables), getattr(tables, "folder", None), name, tuple(df.columns))
+    return broadcast_if_small(df, cfg.broadcast_max_rows, cache_key=key, max_bytes=cfg.broadcast_max_bytes)
 
 
 def kept_accounts(company: DataFrame, cfg: ReportConfig | None = None) -> DataFrame:

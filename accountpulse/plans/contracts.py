@@ -35,7 +35,7 @@ def pack_charges(charges: DataFrame, contracts: DataFrame, cfg: ReportConfig | N
     """Business charges of type exactly 'session_pack' on direct or coparticipation contracts."""
     cfg = cfg or ReportConfig()
     kinds = contracts.where(c("contract_type").isin("direct", "coparticipation")).select(c("id").alias("contract_id"))
-    kinds = broadcast_if_small(kinds, cfg.broadcast_max_rows)
+    kinds = broadcast_if_small(kinds, cfg.broadcast_max_rows, max_bytes=cfg.broadcast_max_bytes)
     return (charges.where(c("charge_type") == "session_pack")
             .join(kinds, "contract_id", "left_semi")
             .select("id", "contract_id", "value", local_date("charge_date", cfg.zone).alias("local_date")))

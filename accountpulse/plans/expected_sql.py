@@ -3,7 +3,8 @@
 Each ``sql/<query>.sql`` file reads the raw tables by name. A file whose first
 line is ``-- uses: _a _b`` continues the shared steps ``sql/_a.sql`` and
 ``sql/_b.sql`` (common table expressions), in that order. They are used to check
-the Spark jobs on small extracts.
+the Spark jobs on small extracts. The quality report's statement is built from the
+declared schemas (``quality.DATA_QUALITY_SQL``).
 """
 
 from __future__ import annotations
@@ -23,8 +24,18 @@ def _body(text: str) -> tuple[list[str], str]:
     return uses, body.strip()
 
 
+def _built() -> dict[str, str]:
+    """Statements built from parameters rather than kept as files."""
+    from .quality import DATA_QUALITY_SQL
+
+    return {"data_quality_report": DATA_QUALITY_SQL}
+
+
 def statement(name: str) -> str:
     """The complete statement for query ``name``."""
+    built = _built()
+    if name in built:
+        return built[name]
     uses, body = _body((SQL_DIR / f"{name}.sql").read_text())
     if not uses:
         return body
@@ -34,4 +45,6 @@ def statement(name: str) -> str:
 
 
 def all_queries() -> dict[str, str]:
-    return {p.stem: statement(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
+    out = {p.stem: statement(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
+    out.update(_built())
+    return out

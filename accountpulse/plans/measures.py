@@ -211,7 +211,9 @@ def monthly_rollup(tables, cfg: ReportConfig, paths: Sequence[str], names: Seque
     membership = None
     if any(isinstance(m, DistinctCount) and m.needs_member for m in wanted):
         profiles = tables["profiles"].select("_id")
-        small = is_small(profiles, cfg.broadcast_max_rows, cache_key=(id(tables), "profiles", cfg.broadcast_max_rows))
+        small = is_small(profiles, cfg.broadcast_max_rows, cache_key=(id(tables), getattr(tables, "folder", None),
+                                                                       "profiles"),
+                         max_bytes=cfg.broadcast_max_bytes)
         membership = Membership("user", profiles, broadcast=small)
     return distinct_rollup(rows, GROUP, ents, wanted, membership)
 

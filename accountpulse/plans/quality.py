@@ -79,6 +79,26 @@ def write_quality_report(report: DataFrame, path: str) -> DataFrame:
     return written
 
 
+def _profile_sql(names=QUALITY_TABLES) -> str:
+    """DuckDB statement of the quality report over tables registered under their names."""
+    parts = []
+    for t in names:
+        cols = SCHEMAS[t].names
+        first = cols[0]
+        stats = (f"(SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS dup_rows, "
+                 f"count(\"{first}\") - count(DISTINCT \"{first}\") AS dup_keys FROM {t})")
+        for x in cols:
+            parts.append(f"SELECT '{t}' AS \"table\", '{x}' AS \"column\", count(*) AS \"rows\", "
+                         f"count(*) - count(\"{x}\") AS nulls, count(DISTINCT \"{x}\") AS distinct_values, "
+                         f"any_value(s.dup_rows) AS dup_rows, any_value(s.dup_keys) AS dup_keys "
+                         f"FROM {t}, {stats} AS s")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Rows, NULLs and distinct values of every column, repeated rows and repeated keys of every table.
+DATA_QUALITY_SQL = _profile_sql()
+
+
 # (table, column, dimension table, dimension key) pairs checked for orphan references.
 REFERENCE_PAIRS = (
     ("sessions", "contract_id", "contracts", "id"),

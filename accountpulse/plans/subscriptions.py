@@ -45,7 +45,7 @@ def expired_credits(transactions: DataFrame, plans: DataFrame, cfg: ReportConfig
     """
     cfg = cfg or ReportConfig()
     p = plans.select(c("id").alias("_plan"), "price", "credits")
-    p = broadcast_if_small(p, cfg.broadcast_max_rows)
+    p = broadcast_if_small(p, cfg.broadcast_max_rows, max_bytes=cfg.broadcast_max_bytes)
     t = transactions.where(c("transaction_type") == "expired")
     out = t.join(p, t.plan_id == p._plan, "left")
     per_credit = F.try_divide(c("price").cast("decimal(28,6)"), c("credits").cast("decimal(20,0)"))

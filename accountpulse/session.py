@@ -9,13 +9,18 @@ from pyspark.sql import SparkSession
 # Settings that every run of the jobs relies on or benefits from. Instants are
 # stored as UTC; adaptive execution re-plans joins and partition counts from
 # runtime sizes and splits skewed join partitions (one account may hold a large
-# share of all activity).
+# share of all activity). Streaming state (deduplication keys) is kept in RocksDB on
+# the executors' disks with changelog checkpoints, so it is not bounded by heap size
+# and a restarted query recovers it from the checkpoint.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

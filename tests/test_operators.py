@@ -308,3 +308,13 @@ def test_quality_report_is_written_and_fails_on_unfilled_identifiers(spark, scra
     with pytest.raises(ValueError, match="company"):
         write_quality_report(data_quality_report(tables([(1, "A"), (None, "B")])), bad_path)
     assert spark.read.parquet(bad_path).count() > 0
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from accountpulse.operators.broadcast import is_small
+
+    df = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "id long, name string")
+    assert is_small(df, max_rows=50, max_bytes=10_000)
+    assert not is_small(df, max_rows=49, max_bytes=10_000)
+    # 50 rows of 8 + (100 + 8) bytes: 5,800 bytes of values
+    assert not is_small(df, max_rows=50, max_bytes=5_000)
