@@ -197,15 +197,19 @@ def test_stream_restart_counts_each_event_once(spark, data_dir, scratch):
     assert got == sorted(tuple(r) for r in exp.select("company_id", "local_date", "sessions").collect())
 
 
-def test_approximate_quantiles_are_within_one_percent(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("extract", ["sf0.01", "odd"])
+def test_approximate_quantiles_are_within_one_percent(spark, data_dir, extract):
+    folder = os.path.join(data_dir, extract)
     approx = {r["month"]: r for r in jobs.approx_session_price_quantiles(spark, folder).collect()}
     cfg = ReportConfig()
     s = load_tables(spark, folder)["sessions"]
-    exact = (s.where((F.col("status") == "paid") & F.col("event_id").isNotNull() & F.col("price").isNotNull()
-                     & (F.col("day") < F.lit(cfg.today_start_utc)))
-             .select("event_id", F.date_format(F.from_utc_timestamp("day", cfg.zone), "yyyy-MM").alias("month"),
-                     F.col("price").cast("double").alias("price")).distinct().toPandas())
+    rows = (s.where((F.col("status") == "paid") & F.col("event_id").isNotNull() & F.col("price").isNotNull()
+                    & (F.col("day") < F.lit(cfg.today_start_utc)))
+            .select("event_id", F.date_format(F.from_utc_timestamp("day", cfg.zone), "yyyy-MM").alias("month"),
+                    F.col("price").cast("double").alias("price"), "_synced_at").toPandas())
+    # Brute force: each event once, with its latest-synced row.
+    exact = rows.sort_values("_synced_at").groupby("event_id").tail(1)
+    assert sum(r["n"] for r in approx.values()) == rows["event_id"].nunique()
     for month, g in exact.groupby("month"):
         prices = sorted(g["price"])
         n = len(prices)
