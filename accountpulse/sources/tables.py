@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import SCHEMAS
@@ -42,15 +43,21 @@ class Tables(Mapping):
         return self._frames[name]
 
     def __contains__(self, name) -> bool:
+        """Whether the table can be read. Asked through Spark's reader, so it holds for any
+        storage the cluster reads (object stores, HDFS), not only local folders."""
         if name in self._frames:
             return True
-        return self.folder is not None and os.path.exists(self._path(name))
+        if self.folder is None:
+            return False
+        try:
+            self[name]
+        except AnalysisException:
+            return False
+        return True
 
     def __iter__(self):
-        names = set(self._frames)
-        if self.folder is not None and os.path.isdir(self.folder):
-            names |= {f[:-8] for f in os.listdir(self.folder) if f.endswith(".parquet")}
-        return iter(sorted(names))
+        """Names of the given tables and of the declared tables present in the folder."""
+        return iter(sorted(set(self._frames) | {n for n in SCHEMAS if n not in self._frames and n in self}))
 
     def __len__(self) -> int:
         return len(list(iter(self)))
