@@ -19,9 +19,17 @@ from pyspark.sql import types as T
 # on each executor, so this is a small share of executor memory.
 DEFAULT_MAX_BYTES = 256 * 1024 * 1024
 
+# Decisions already proven, keyed by what determines them: the plan (its semantic hash) and
+# the files it reads. Parquet files are written once, so the same plan over the same files
+# has the same size; a new extract has new files and is checked again.
 _checked: dict[tuple, bool] = {}
 
 
+def _data_key(df: DataFrame) -> tuple | None:
+    files = df.inputFiles()
+    return (df.semanticHash(), tuple(sorted(files))) if files else None
+
+
 def _value_bytes(field: T.StructField) -> Column:
     col = F.col(f"`{field.name}`")
     t = field.dataType
@@ -41,7 +49,9 @@ def _value_bytes(field: T.StructField) -> Column:
 def is_small(df: DataFrame, max_rows: int, cache_key: tuple | None = None,
              max_bytes: int = DEFAULT_MAX_BYTES) -> bool:
     """True when ``df`` has at most ``max_rows`` rows and at most ``max_bytes`` bytes of values."""
-    key = None if cache_key is None else (*cache_key, max_rows, max_bytes)
+    data = _data_key(df)
+    base = data if data is not None else cache_key
+    key = None if base is None else (*base, max_rows, max_bytes)
     if key is not None and key in _checked:
         return _checked[key]
     width = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0)) if df.schema.fields else F.lit(0)

@@ -322,3 +322,17 @@ def test_broadcast_check_bounds_rows_and_bytes(spark):
     assert not is_small(df, max_rows=49, max_bytes=10_000)
     # 50 rows of 8 + (100 + 8) bytes: 5,800 bytes of values
     assert not is_small(df, max_rows=50, max_bytes=5_000)
+
+
+def test_broadcast_decision_is_reused_for_same_files_only(spark, scratch):
+    from accountpulse.operators import broadcast as B
+
+    first, second = os.path.join(scratch, "a"), os.path.join(scratch, "b")
+    spark.range(10).write.parquet(first)
+    spark.range(1000).write.parquet(second)
+    assert B.is_small(spark.read.parquet(first), max_rows=100)
+    # A new DataFrame over the same files reuses the decision; new files are checked again.
+    key = B._data_key(spark.read.parquet(first))
+    assert any(k[:2] == key for k in B._checked)
+    assert not B.is_small(spark.read.parquet(second), max_rows=100)
+    assert B.is_small(spark.read.parquet(first).where("id < 5"), max_rows=100)
