@@ -336,3 +336,27 @@ def test_broadcast_decision_is_reused_for_same_files_only(spark, scratch):
     assert any(k[:2] == key for k in B._checked)
     assert not B.is_small(spark.read.parquet(second), max_rows=100)
     assert B.is_small(spark.read.parquet(first).where("id < 5"), max_rows=100)
+
+
+def test_client_facts_plan_shuffles_each_side_twice_and_joins_without_another(spark, data_dir):
+    import contextlib
+    import io
+
+    from accountpulse.plans.sessions import client_monthly_facts
+
+    t = load_tables(spark, os.path.join(data_dir, "sf0.01"))
+    df = client_monthly_facts(t["sessions"], t["app_actions"])
+
+    def explained(mode):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain(mode)
+        return buf.getvalue()
+
+    plan, formatted = explained("simple"), explained("formatted")
+    # Per side: one exchange for distinct (group, id) pairs, one on (month, user); the join adds none.
+    assert plan.count("Exchange hashpartitioning") == 4
+    assert "SortMergeJoin" in plan and "FullOuter" in plan
+    assert "LessThan(day," in formatted and "LessThan(base_date," in formatted
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in plan
