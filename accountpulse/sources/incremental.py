@@ -123,11 +123,11 @@ def upsert_by_key(spark: SparkSession, source: DataFrame, target: str, key: str,
     when its ``order`` value is greater or equal (ties between new rows: any).
 
     The table is stored split by ``part`` (an expression of a row giving a path-safe
-    string, e.g. its month; one partition when None). Batch ``n`` rewrites only the partitions it touches — those
-    of its own rows and those that already hold one of its keys, so a key whose row moves
-    to another partition is removed from the old one — into ``v=<n>/_part=<value>``,
-    then commits a marker naming them. The current table is, per partition, the newest
-    committed version.
+    string, e.g. its month; one partition when None). Batch ``n`` rewrites only the
+    partitions it touches — those of its own rows and those that already hold one of its
+    keys, so a key whose row moves to another partition is removed from the old one —
+    into ``v=<n>/_part=<value>``, then commits a marker naming them. The current table
+    is, per partition, the newest committed version.
     """
     cols = source.columns
     schema = source.schema
