@@ -26,49 +26,43 @@ from urllib.parse import unquote
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 c = F.col
 # The sync time is kept as ISO-8601 text with microseconds, so a resumed run compares exact values.
-# An upsert marker also lists the partitions the batch rewrote and those that still hold rows.
+# An upsert marker also maps every partition holding rows to the batch that last wrote it, so a
+# restart reads only the newest marker, whose size is bounded by the number of partitions.
 PROGRESS_SCHEMA = StructType([StructField("batch", LongType()), StructField("last_synced_at", StringType()),
-                              StructField("touched", ArrayType(StringType())),
-                              StructField("present", ArrayType(StringType()))])
+                              StructField("versions", MapType(StringType(), LongType()))])
 PART = "_part"
 
 
-def read_progress(spark: SparkSession, target: str) -> tuple[int, dt.datetime] | None:
-    """The newest committed (batch, last synced time) of ``target``, or None before the first batch."""
+def _newest_marker(spark: SparkSession, target: str):
     try:
         rows = (spark.read.schema(PROGRESS_SCHEMA).json(os.path.join(target, "_progress"))
                 .orderBy(F.desc("batch")).limit(1).collect())
     except AnalysisException:
         return None
-    return (rows[0]["batch"], dt.datetime.fromisoformat(rows[0]["last_synced_at"])) if rows else None
+    return rows[0] if rows else None
+
+
+def read_progress(spark: SparkSession, target: str) -> tuple[int, dt.datetime] | None:
+    """The newest committed (batch, last synced time) of ``target``, or None before the first batch."""
+    row = _newest_marker(spark, target)
+    return (row["batch"], dt.datetime.fromisoformat(row["last_synced_at"])) if row else None
 
 
 def write_progress(spark: SparkSession, target: str, batch: int, last: dt.datetime,
-                   touched: Sequence[str] | None = None, present: Sequence[str] | None = None) -> None:
-    marker = spark.createDataFrame([(batch, last.isoformat(), touched, present)], PROGRESS_SCHEMA)
+                   versions: dict[str, int] | None = None) -> None:
+    marker = spark.createDataFrame([(batch, last.isoformat(), versions)], PROGRESS_SCHEMA)
     marker.coalesce(1).write.mode("overwrite").json(os.path.join(target, "_progress", f"n={batch}"))
 
 
 def current_versions(spark: SparkSession, target: str) -> dict[str, int]:
-    """Partition value -> newest committed batch that rewrote it and left rows in it.
-
-    Read from the markers (one small row per batch); a partition a later batch emptied
-    is left out.
-    """
-    try:
-        rows = spark.read.schema(PROGRESS_SCHEMA).json(os.path.join(target, "_progress")).collect()
-    except AnalysisException:
-        return {}
-    latest: dict[str, tuple[int, bool]] = {}
-    for r in sorted(rows, key=lambda r: r["batch"]):
-        present = set(r["present"] or [])
-        for part in r["touched"] or []:
-            latest[part] = (r["batch"], part in present)
-    return {part: n for part, (n, has_rows) in latest.items() if has_rows}
+    """Partition value -> the committed batch whose output holds its current rows (partitions a
+    later batch emptied are absent), from the newest marker."""
+    row = _newest_marker(spark, target)
+    return dict(row["versions"] or {}) if row else {}
 
 
 def _part_path(target: str, batch: int, part: str) -> str:
@@ -150,11 +144,10 @@ def upsert_by_key(spark: SparkSession, source: DataFrame, target: str, key: str,
         n += 1
         folder = os.path.join(target, f"v={n}")
         merged.write.mode("overwrite").partitionBy(PART).parquet(folder)
-        present = _written_parts(spark, folder, schema)
-        write_progress(spark, target, n, upper, touched, present)
         for p in touched:
             versions.pop(p, None)
-        versions.update({p: n for p in present})
+        versions.update({p: n for p in _written_parts(spark, folder, schema)})
+        write_progress(spark, target, n, upper, versions)
         if after_batch:
             after_batch(n)
     return _read_parts(spark, target, schema, versions)
