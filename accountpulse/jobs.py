@@ -161,6 +161,10 @@ def net_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
     return fee_movement.net_revenue_retention(_t(spark, folder)["saas_fee_payments"])
 
 
+def gross_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return fee_movement.gross_revenue_retention(_t(spark, folder)["saas_fee_payments"])
+
+
 def churned_companies(spark: SparkSession, folder: str) -> DataFrame:
     return fee_movement.churned_companies(_t(spark, folder)["saas_fee_payments"])
 

@@ -208,3 +208,23 @@ def test_client_monthly_facts_pairs_groups_on_month_and_user(spark):
         (feb, "u1", "k2", None, 1, None, 1),
         (jan, "u2", None, None, None, "k9", 1),
     ], key=repr)
+
+
+def test_gross_revenue_retention_caps_each_company_at_its_earlier_fee(spark):
+    """Made-up fees: A expands 100 -> 150, B reduces 100 -> 60, C stops paying, D starts in the later
+    month. Gross retention keeps 100 + 60 + 0 of 300; net retention would keep 210."""
+    from accountpulse.plans.fee_movement import gross_revenue_retention, net_revenue_retention
+
+    jan24, jan25 = dt.date(2024, 1, 10), dt.date(2025, 1, 10)
+    fees = frames(spark, saas_fee_payments=[
+        (jan24, 1, "A", "ka", d(100)), (jan25, 1, "A", "ka", d(150)),
+        (jan24, 2, "B", "kb", d(60)), (jan24, 2, "B", "kb2", d(40)), (jan25, 2, "B", "kb", d(60)),
+        (jan24, 3, "C", "kc", d(100)),
+        (jan25, 4, "D", "kd", d(500)),
+    ])["saas_fee_payments"]
+    g = gross_revenue_retention(fees).collect()
+    assert [(r["base_month"], float(r["base"]), float(r["retained"])) for r in g] == [
+        (dt.date(2025, 1, 1), 300.0, 160.0)]
+    assert g[0]["grr"] == pytest.approx(160 / 300)
+    n = net_revenue_retention(fees).collect()
+    assert float(n[0]["retained"]) == 210.0
