@@ -127,14 +127,20 @@ def distinct_rollup(df: DataFrame, group: Sequence[str], entities: Sequence[Enti
 
     member_names = [m.name for m in measures if isinstance(m, DistinctCount) and m.needs_member]
     if membership is not None and member_names:
-        # Joined on (kind, id) so records of other kinds pass through unmatched; the
-        # plan stays a single pass over the input (no branch per kind).
-        keys = (membership.keys.select(F.lit(code[membership.kind]).cast("tinyint").alias("kind"),
+        kind = F.lit(code[membership.kind]).cast("tinyint")
+        keys = (membership.keys.select(kind.alias("kind"),
                                        F.col(membership.keys.columns[0]).cast("string").alias("id"))
                 .where(F.col("id").isNotNull()).distinct().withColumn("_member", F.lit(True)))
         if membership.broadcast:
-            keys = F.broadcast(keys)
-        per_id = per_id.join(keys, ["kind", "id"], "left")
+            # Joined on (kind, id) so records of other kinds pass through unmatched; the
+            # plan stays a single pass over the records.
+            per_id = per_id.join(F.broadcast(keys), ["kind", "id"], "left")
+        else:
+            # A shuffle join: only records of the member kind take part in it, and the
+            # other kinds go around it instead of being shuffled for nothing.
+            checked = per_id.where(F.col("kind") == kind).join(keys, ["kind", "id"], "left")
+            others = per_id.where(F.col("kind") != kind).withColumn("_member", F.lit(None).cast("boolean"))
+            per_id = checked.unionByName(others)
     elif member_names:
         raise ValueError("measures need membership but none was given")
 

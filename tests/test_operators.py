@@ -360,3 +360,26 @@ def test_client_facts_plan_shuffles_each_side_twice_and_joins_without_another(sp
     assert "LessThan(day," in formatted and "LessThan(base_date," in formatted
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+@pytest.mark.parametrize("extract", ["sf0.01", "odd"])
+def test_report_is_the_same_with_and_without_broadcast_dimensions(spark, data_dir, extract):
+    tables = load_tables(spark, os.path.join(data_dir, extract))
+    broadcast = _report_dict(M.monthly_account_report(tables))
+    # No hint from the size checks, and no automatic broadcast by Spark: every join shuffles.
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    old = {k: spark.conf.get(k, None) for k in limits}
+    for k in limits:
+        spark.conf.set(k, "-1")
+    try:
+        df = M.monthly_account_report(load_tables(spark, os.path.join(data_dir, extract)),
+                                      ReportConfig(broadcast_max_rows=0))
+        assert "BroadcastHashJoin" not in df._jdf.queryExecution().sparkPlan().toString()
+        shuffled = _report_dict(df)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert shuffled == broadcast
