@@ -57,10 +57,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     machine-local folder does not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if current:
-        sc.setCheckpointDir(current)
-        return current
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    named = sc.getConf().get("spark.checkpoint.dir", None)
+    if named:
+        sc.setCheckpointDir(named)
+        return sc.getCheckpointDir() or named
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
     local = tempfile.mkdtemp(prefix="accountpulse-ckpt-")
