@@ -228,3 +228,59 @@ def test_gross_revenue_retention_caps_each_company_at_its_earlier_fee(spark):
     assert g[0]["grr"] == pytest.approx(160 / 300)
     n = net_revenue_retention(fees).collect()
     assert float(n[0]["retained"]) == 210.0
+
+
+def test_allocation_matches_brute_force_and_reaches_every_rule(spark, data_dir):
+    """On the sf0.01 fees, every allocated value equals a row-by-row evaluation of the five
+    ordered rules, and each rule decides some rows."""
+    import decimal
+    import os
+
+    from accountpulse.sources.tables import load_tables
+
+    cfg = ReportConfig()
+    fees = load_tables(spark, os.path.join(data_dir, "sf0.01"))["saas_fee_payments"]
+    rows = FM._allocated(fees, cfg).select(
+        "company_name", "number_contracts_month", "number_new_contracts_month", "number_diff_contracts",
+        "diff_company_level", "diff_contract_level", "expansion_reduction_value").collect()
+    tol = decimal.Decimal("0.1")
+
+    # As in SQL: a comparison with NULL is false, and arithmetic on NULL gives NULL.
+    def half_up(x):
+        return None if x is None else float(x.quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP))
+
+    def per(x, by):
+        return None if x is None else x / by
+
+    def below(x):
+        return x is not None and x < -tol
+
+    def expected(r):
+        n, new, moved = r["number_contracts_month"], r["number_new_contracts_month"], r["number_diff_contracts"]
+        dc, dk = r["diff_company_level"], r["diff_contract_level"]
+        if n is None:
+            return 0, None
+        if n == new:
+            return 1, half_up(per(dc, n))
+        if new == 0 and below(dc):
+            return 2, half_up(per(dc, n))
+        if n > new and below(dc):
+            return 3, half_up(per(dc, n))
+        if (r["company_name"] == cfg.special_company and dk is not None and abs(dk) > tol and n > new
+                and moved == 1):
+            return 4, half_up(per(dc, moved))
+        if n > new:
+            return 5, half_up(dk)
+        return 0, None
+
+    reached = set()
+    with decimal.localcontext() as ctx:
+        ctx.prec = 50
+        for r in rows:
+            rule, value = expected(r)
+            reached.add(rule)
+            got = r["expansion_reduction_value"]
+            assert (got is None) == (value is None), r
+            if value is not None:
+                assert got == pytest.approx(value, abs=1e-9), r
+    assert {1, 2, 3, 4, 5} <= reached
