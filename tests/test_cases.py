@@ -284,3 +284,66 @@ def test_allocation_matches_brute_force_and_reaches_every_rule(spark, data_dir):
             if value is not None:
                 assert got == pytest.approx(value, abs=1e-9), r
     assert {1, 2, 3, 4, 5} <= reached
+
+
+def test_billing_day_revenue_equals_explicit_pairs(spark, data_dir):
+    """The job sums each side per (company, contract, day) and multiplies by the other side's row
+    count; here every (allocated row, session, charge) pair is emitted in pandas and summed."""
+    import os
+    from collections import defaultdict
+
+    from accountpulse.functions.timefns import utc_date
+    from accountpulse.sources.tables import load_tables
+
+    cfg = ReportConfig()
+    t = load_tables(spark, os.path.join(data_dir, "sf0.01"))
+    alloc = FM.fee_delta_allocation(t["saas_fee_payments"], cfg)
+    got = FM.billing_day_revenue(alloc, t["sessions"], t["business_charges"], t["contracts"], cfg)
+    terms = [f"gmv_{k}" for k in FM.BILLING_DAY_TERMS] + ["core_metrics_gmv_b2b_variable"]
+    keys = ["base_month", "company_id", "company_name", "contract_id", "anchored_date"]
+
+    events = t["sessions"].select(F.col("company_id").alias("co"), F.col("contract_id").alias("k"),
+                                  utc_date("day").alias("d"), "status", "event_id", "session_type", "price",
+                                  "charge_value", "b2b_paid_value",
+                                  (F.col("day") < F.lit(cfg.today_start_utc)).alias("before_today")).collect()
+    charges = t["business_charges"].select(F.col("company_id").cast("string").alias("co"),
+                                           F.col("contract_id").alias("k"), utc_date("charge_date").alias("d"),
+                                           "charge_type", "value").collect()
+    ctype = {r["id"]: r["contract_type"] for r in t["contracts"].collect()}
+    by_day_events, by_day_charges = defaultdict(list), defaultdict(list)
+    for e in events:
+        by_day_events[(e["co"], e["k"], e["d"])].append(e)
+    for ch in charges:
+        by_day_charges[(ch["co"], ch["k"], ch["d"])].append(ch)
+    session_value = {"regular": ("Corporate Regular", "charge_value"),
+                     "employee": ("Corporate Employee", "price"),
+                     "sponsored": ("Corporate Sponsored", "price"),
+                     "coparticipation": ("Corporate Coparticipation", "b2b_paid_value"),
+                     "partnership": ("Partnership", "price"),
+                     "distribution": ("Distribution", "charge_value")}
+
+    def brute(a):
+        out = dict.fromkeys(FM.BILLING_DAY_TERMS, Decimal(0))
+        day = (None if a["company_id"] is None else str(a["company_id"]), a["contract_id"], a["anchored_date"])
+        for e in by_day_events.get(day, []):
+            paid = e["status"] == "paid" and e["event_id"] is not None and e["before_today"]
+            for ch in by_day_charges.get(day, []) or [None]:
+                for term, (typ, col) in session_value.items():
+                    if paid and e["session_type"] == typ and e[col] is not None:
+                        out[term] += e[col]
+                if ch is not None and ch["value"] is not None:
+                    if ch["charge_type"] == "live":
+                        out["lives"] += ch["value"]
+                    elif ch["charge_type"] == "other":
+                        out["other"] += ch["value"]
+                    elif ch["charge_type"] == "session_pack" and ctype.get(a["contract_id"]) in (
+                            "direct", "coparticipation"):
+                        out["pack"] += ch["value"]
+        vals = [float(out[k]) for k in FM.BILLING_DAY_TERMS]
+        return tuple(a[k] for k in keys) + tuple(round(v, 6) for v in vals) + (round(sum(vals), 6),)
+
+    expected = sorted((brute(a) for a in alloc.collect()), key=repr)
+    actual = sorted((tuple(r[k] for k in keys) + tuple(round(r[x], 6) for x in terms)
+                     for r in got.collect()), key=repr)
+    assert actual == expected
+    assert any(x[-1] != 0 for x in actual)
