@@ -347,3 +347,64 @@ def test_billing_day_revenue_equals_explicit_pairs(spark, data_dir):
                      for r in got.collect()), key=repr)
     assert actual == expected
     assert any(x[-1] != 0 for x in actual)
+
+
+@pytest.mark.parametrize("extract", ["sf0.01", "odd"])
+def test_billing_anchor_date_equals_brute_force(spark, data_dir, extract):
+    """The billing day is the day of the company's latest non-zero contract change on or before the
+    row's date; where that date holds several different change days the choice is open and skipped."""
+    import calendar
+    import os
+    from collections import defaultdict
+
+    from accountpulse.sources.tables import load_tables
+
+    fees = load_tables(spark, os.path.join(data_dir, extract))["saas_fee_payments"]
+    deltas = FM.contract_fee_delta(fees).select("base_payment_date", "company_id", "company_name", "contract_id",
+                                                "diff_contract_level").collect()
+    got = {(r["original_payment_date"], r["company_id"], r["company_name"], r["contract_id"]): r
+           for r in FM.billing_anchor_dates(fees).collect()}
+    changes = defaultdict(lambda: defaultdict(set))
+    for r in deltas:
+        if r["diff_contract_level"] is not None and r["diff_contract_level"] != 0:
+            changes[r["company_id"]][r["base_payment_date"]].add(r["base_payment_date"].day)
+    checked = open_ties = 0
+    for r in deltas:
+        d0 = r["base_payment_date"]
+        earlier = [x for x in changes[r["company_id"]] if x <= d0]
+        if earlier:
+            days = changes[r["company_id"]][max(earlier)]
+            if len(days) > 1:
+                open_ties += 1
+                continue
+            day = next(iter(days))
+        else:
+            day = d0.day
+        anchored = dt.date(d0.year, d0.month, min(day, calendar.monthrange(d0.year, d0.month)[1]))
+        g = got[(d0, r["company_id"], r["company_name"], r["contract_id"])]
+        assert (g["billing_day"], g["anchored_date"]) == (day, anchored), r
+        checked += 1
+    assert checked + open_ties == len(got) and checked > 0
+
+
+@pytest.mark.parametrize("extract", ["sf0.01", "odd"])
+def test_latest_subscription_status_equals_brute_force(spark, data_dir, extract):
+    import os
+    from collections import defaultdict
+
+    from accountpulse.plans.subscriptions import latest_subscription_status
+    from accountpulse.sources.tables import load_tables
+
+    snaps = load_tables(spark, os.path.join(data_dir, extract))["daily_subscriptions"]
+    days = defaultdict(lambda: defaultdict(set))
+    for r in snaps.select("id", "base_date", "status").collect():
+        if r["id"] is not None:
+            days[r["id"]][r["base_date"]].add(r["status"])
+    got = {r["id"]: r for r in latest_subscription_status(snaps).collect()}
+    assert set(got) == set(days)
+    for sid, by_day in days.items():
+        g = got[sid]
+        last = max(by_day)
+        assert (g["first_seen"], g["last_seen"], g["snapshot_days"]) == (min(by_day), last, len(by_day))
+        # With several statuses on the last day the choice is open; any of them will do.
+        assert g["status"] in by_day[last]
