@@ -408,3 +408,20 @@ def test_latest_subscription_status_equals_brute_force(spark, data_dir, extract)
         assert (g["first_seen"], g["last_seen"], g["snapshot_days"]) == (min(by_day), last, len(by_day))
         # With several statuses on the last day the choice is open; any of them will do.
         assert g["status"] in by_day[last]
+
+
+def test_report_top_is_the_newest_rows_of_the_report(spark, data_dir):
+    import os
+
+    from accountpulse.sources.tables import load_tables
+
+    cfg = ReportConfig(limit=50)
+    folder = os.path.join(data_dir, "sf0.01")
+    full = [r.asDict() for r in M.monthly_account_report(load_tables(spark, folder), cfg).collect()]
+    top = [r.asDict() for r in M.monthly_account_report_top(load_tables(spark, folder), cfg).collect()]
+    months = sorted({r["core_metrics_base_month"] for r in full}, reverse=True)
+    rank = {m: i for i, m in enumerate(months)}
+    want = sorted(full, key=lambda r: (rank[r["core_metrics_base_month"]], r["company_id"],
+                                       r["company_name"] is None, r["company_name"] or ""))[:50]
+    assert len(full) > 50
+    assert top == want
