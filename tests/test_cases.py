@@ -425,3 +425,35 @@ def test_report_top_is_the_newest_rows_of_the_report(spark, data_dir):
                                        r["company_name"] is None, r["company_name"] or ""))[:50]
     assert len(full) > 50
     assert top == want
+
+
+def test_fee_movement_cohorts_labels_and_cohorts_follow_their_columns(spark, data_dir):
+    import os
+
+    from accountpulse.sources.tables import load_tables
+
+    rows = FM.fee_movement_cohorts(load_tables(spark, os.path.join(data_dir, "sf0.01"))).collect()
+    assert len(rows) > 0 and len(rows[0]) == 24
+    first_month = {}
+    for r in rows:
+        first_month[r["company_id"]] = min(first_month.get(r["company_id"], r["base_month"]), r["base_month"])
+    labels = set()
+    for r in rows:
+        value, counter = r["expansion_reduction_value"], r["saas_company_counter"]
+        if counter == 1:
+            want = "New Company"
+        elif value is not None and value > 0.1:
+            want = "Expansion"
+        elif value is not None and value < -0.1:
+            want = "Reduction"
+        else:
+            want = None
+        assert r["saas_variation"] == want, r
+        labels.add(want)
+        cohort = first_month[r["company_id"]]
+        assert r["cohort_date"] == cohort
+        months = (r["base_month"].year - cohort.year) * 12 + r["base_month"].month - cohort.month
+        assert r["m_duration"] == months
+        assert r["base_payment_date"].replace(day=1) == r["base_month"]
+    assert {"New Company", "Expansion", "Reduction"} <= labels
+    assert len({r["uuid"] for r in rows}) == len(rows)
