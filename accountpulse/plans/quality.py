@@ -120,19 +120,39 @@ REFERENCE_PAIRS = (
 
 def orphan_references(tables, pairs=REFERENCE_PAIRS) -> DataFrame:
     """Per (table, column): non-NULL references, those matching no dimension key, and the
-    distinct such values. Values are counted per distinct value first (partial
-    aggregation absorbs a hot key), then anti-joined with the dimension keys."""
-    out = None
-    for table, column, dim, key in pairs:
-        values = (tables[table].where(c(column).isNotNull())
-                  .groupBy(c(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
-        keys = tables[dim].select(c(key).alias("_v"))
-        orphans = values.join(keys, "_v", "left_anti")
-        total = values.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("non_null"))
-        bad = orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphans"),
-                          F.count(F.lit(1)).alias("distinct_orphans"))
-        row = (total.withColumn("_k", F.lit(1)).join(bad.withColumn("_k", F.lit(1)), "_k")
-               .select(F.lit(table).alias("table"), F.lit(column).alias("column"),
-                       c("non_null").cast("long"), c("orphans").cast("long"), c("distinct_orphans").cast("long")))
-        out = row if out is None else out.unionByName(row)
-    return out
+    distinct such values.
+
+    Each fact table is scanned once: its checked columns are unpivoted to
+    (table, column, dimension, value) and counted per distinct value (partial
+    aggregation absorbs a hot key), then one anti-join against all dimension keys
+    (tagged by dimension) finds the orphans. Keys are compared as text, exactly.
+    """
+    spark = next(iter(tables[t] for t, _, _, _ in pairs)).sparkSession
+    by_table: dict[str, list[tuple[str, str]]] = {}
+    for table, column, dim, _ in pairs:
+        by_table.setdefault(table, []).append((column, dim))
+    values = None
+    for table, cols in by_table.items():
+        refs = F.inline(F.array(*[F.struct(F.lit(table).alias("table"), F.lit(col).alias("column"),
+                                           F.lit(dim).alias("_dim"), c(col).cast("string").alias("_v"))
+                                  for col, dim in cols]))
+        part = tables[table].select(refs)
+        values = part if values is None else values.unionByName(part)
+    values = (values.where(c("_v").isNotNull()).groupBy("table", "column", "_dim", "_v")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    keys = None
+    for dim, key in sorted({(dim, key) for _, _, dim, key in pairs}):
+        k = tables[dim].select(F.lit(dim).alias("_dim"), c(key).cast("string").alias("_v"))
+        keys = k if keys is None else keys.unionByName(k)
+    keys = keys.where(c("_v").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    # A left join with a match marker (not an anti-join), so totals and orphans come out of
+    # one aggregation over one scan of each fact table.
+    marked = values.join(keys, ["_dim", "_v"], "left")
+    orphan = c("_known").isNull()
+    stats = marked.groupBy("table", "column").agg(
+        F.sum("_n").alias("non_null"), F.sum(F.when(orphan, c("_n"))).alias("orphans"),
+        F.count(F.when(orphan, F.lit(1))).alias("distinct_orphans"))
+    listed = spark.createDataFrame([(t, col) for t, col, _, _ in pairs], "table string, column string")
+    return (listed.join(stats, ["table", "column"], "left")
+            .select("table", "column", *[F.coalesce(c(x), F.lit(0)).cast("long").alias(x)
+                                         for x in ("non_null", "orphans", "distinct_orphans")]))
