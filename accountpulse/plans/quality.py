@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.schemas import SCHEMAS
@@ -17,33 +17,47 @@ QUALITY_TABLES = ("company", "contracts", "plans", "saas_fee_payments", "saas_mo
                   "business_charges")
 
 
+# Column name of the records that carry a whole row (no real column starts with NUL).
+_ROW = "\u0000row"
+
+
 def profile_table(df: DataFrame, table: str) -> DataFrame:
     """One row per column of ``df``: rows, NULLs, distinct non-NULL values, repeated rows and
     repeated first-column keys.
 
-    Values are unpivoted to (column, value) pairs and deduplicated with a partial
-    aggregation, so distinct counts of all columns take two shuffles instead of one
-    distinct aggregate per column.
+    One scan: each row becomes one (column, value) record per column plus one record
+    carrying the whole row as a struct (grouping on a struct compares every field
+    exactly). The records are counted per distinct (column, value, row) with a partial
+    aggregation, so all distinct counts and the repeated-row count come out of that one
+    aggregation instead of one distinct aggregate per column and a second scan.
     """
     cols = df.columns
     first = cols[0]
-    pairs = F.inline(F.array(*[F.struct(F.lit(x).alias("column"), c(x).cast("string").alias("value"))
-                               for x in cols]))
-    per_value = df.select(pairs).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    whole_row = F.struct(*[c(x) for x in cols])
+    row_type = df.select(whole_row.alias("r")).schema["r"].dataType
+    records = [F.struct(F.lit(x).alias("column"), c(x).cast("string").alias("value"),
+                        F.lit(None).cast(row_type).alias("row")) for x in cols]
+    records.append(F.struct(F.lit(_ROW).alias("column"), F.lit(None).cast("string").alias("value"),
+                            whole_row.alias("row")))
+    per_value = (df.select(F.inline(F.array(*records))).groupBy("column", "value", "row")
+                 .agg(F.count(F.lit(1)).alias("n")))
+    # Second step, still one chain: per column (and for the whole-row records) the counts,
+    # then the two table-level figures spread over the table's few result rows.
     per_column = per_value.groupBy("column").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(c("value").isNull(), c("n"))), F.lit(0)).alias("nulls"),
-        F.count("value").alias("distinct_values"))
-    whole = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-             .agg(F.sum(c("n") - 1).alias("dup_rows")))
-    keys = (per_value.where((c("column") == first) & c("value").isNotNull())
-            .agg(F.coalesce(F.sum(c("n") - 1), F.lit(0)).alias("dup_keys")))
-    table_stats = whole.withColumn("_t", F.lit(table)).join(keys.withColumn("_t", F.lit(table)), "_t")
-    table_stats = table_stats.select("_t", F.coalesce("dup_rows", F.lit(0)).alias("dup_rows"), "dup_keys")
-    return (per_column.withColumn("_t", F.lit(table))
-            .join(table_stats, "_t")
-            .select(c("_t").alias("table"), "column", c("rows").cast("long"), c("nulls").cast("long"),
-                    c("distinct_values").cast("long"), c("dup_rows").cast("long"), c("dup_keys").cast("long")))
+        F.count("value").alias("distinct_values"),
+        F.sum(F.when(c("row").isNotNull(), c("n") - 1)).alias("_row_repeats"),
+        F.coalesce(F.sum(F.when(c("value").isNotNull(), c("n") - 1)), F.lit(0)).alias("_value_repeats"))
+    per_table = Window.partitionBy("_t")
+    out = (per_column.withColumn("_t", F.lit(table))
+           .withColumn("dup_rows", F.max(F.when(c("column") == _ROW, c("_row_repeats"))).over(per_table))
+           .withColumn("dup_keys", F.max(F.when(c("column") == first, c("_value_repeats"))).over(per_table))
+           .where(c("column") != _ROW))
+    return out.select(c("_t").alias("table"), "column", c("rows").cast("long"), c("nulls").cast("long"),
+                      c("distinct_values").cast("long"),
+                      F.coalesce("dup_rows", F.lit(0)).cast("long").alias("dup_rows"),
+                      F.coalesce("dup_keys", F.lit(0)).cast("long").alias("dup_keys"))
 
 
 def data_quality_report(tables, names=QUALITY_TABLES) -> DataFrame:
