@@ -129,10 +129,13 @@ def contract_attribution(tables, cfg: ReportConfig | None = None) -> DataFrame:
     ses = tables["sessions"].select(F.col("event_id").alias("row_id"), F.lit("sessions").alias("table"),
                                     "contract_id", F.col("company_id").try_cast("long").alias("company_ref"))
     rows = app.unionByName(ses).where(F.col("row_id").isNotNull()).distinct()
-    rows = rows.join(contract_dim(tables, cfg), F.col("contract_id") == F.col("_contract_key"), "left")
+    rows = rows.withColumn("_ck", spread_null_key(F.col("contract_id"), F.col("row_id")))
+    rows = rows.join(contract_dim(tables, cfg), F.col("_ck") == F.col("_contract_key"), "left").drop("_ck")
     rows = rows.withColumn("company_id", F.coalesce("_contract_company", "company_ref"))
-    kept = company_dim(tables, cfg).select("company_id", F.lit(True).alias("kept"))
-    return (rows.join(kept, "company_id", "left")
+    kept = company_dim(tables, cfg).select(F.col("company_id").cast("string").alias("_kept_key"),
+                                           F.lit(True).alias("kept"))
+    rows = rows.withColumn("_kk", spread_null_key(F.col("company_id"), F.col("row_id")))
+    return (rows.join(kept, F.col("_kk") == F.col("_kept_key"), "left")
             .select("row_id", "table", "company_id", F.coalesce("kept", F.lit(False)).alias("kept")))
 
 
