@@ -383,3 +383,15 @@ def test_report_is_the_same_with_and_without_broadcast_dimensions(spark, data_di
             else:
                 spark.conf.set(k, v)
     assert shuffled == broadcast
+
+
+def test_tables_know_which_extracts_exist(spark, data_dir, scratch):
+    from accountpulse.sources.schemas import SCHEMAS
+
+    t = load_tables(spark, os.path.join(data_dir, "sf0.001"))
+    assert "sessions" in t and "no_such_table" not in t
+    assert set(SCHEMAS) <= set(t)
+    empty = load_tables(spark, scratch)
+    assert "sessions" not in empty and list(empty) == []
+    given = empty.with_frames(sessions=t["sessions"])
+    assert "sessions" in given and list(given) == ["sessions"]
