@@ -31,6 +31,8 @@ PIECE_BYTES = 16
 MANY_BYTES = 48
 # The most frequent words, with which every task looks up most of a text by itself.
 FREQUENT = 1 << 17
+# Text whose words are made distinct at once.
+COUNTED_BYTES = 1 << 23
 LN10 = log(10)
 
 
@@ -145,7 +147,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally, known, names = Tally(np.uint64), np.empty(0, np.uint64), []
-        for rows, body, at in text_blocks(batches):
+        for rows, body, at in text_blocks(batches, size=COUNTED_BYTES):
             starts, first = word_spans(body, at)
             hashes = word_hashes(body, starts, True)
             distinct, where = np.unique(hashes, return_index=True)

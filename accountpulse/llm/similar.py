@@ -9,8 +9,9 @@ signatures are not similar, and the others are compared exactly.
   that hold possible partners.
 * For each band the cheapest mix of plain and one-deletion segments is chosen. It has a
   surplus, so that a set can leave out its most common signatures.
-* Documents with equal shingle sets count as one set. Within a signature all sets are first
-  compared with the least one, then only those not yet known to be linked with each other.
+* Documents with equal shingle sets count as one set. All sets that share a signature are
+  first compared with the least of them, then those not linked to the same one with each
+  other, if their parities allow it.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ BAND_GROWTH = 1.6
 COMMON = 64
 # What comparing two sets costs, in signatures.
 COMPARISON = 20
+PARITIES = [f"odd{i}" for i in range(8)]
 
 
 @dataclass(frozen=True)
@@ -102,6 +104,16 @@ def sketch(shingles: np.ndarray) -> bytes:
     return np.minimum(np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether the number of shingles in each 512th of the hash range is odd, as eight integers.
+
+    A shingle in only one of two sets changes one bit, so two sets differ in at least as
+    many shingles as bits.
+    """
+    odd = np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def may_match(a: bytes, b: bytes, sizes: int, percent: int) -> bool:
     """False only if the sketches differ more than sets of that similarity can."""
     a, b = (np.frombuffer(x, np.uint8).astype(np.int32) for x in (a, b))
@@ -124,7 +136,7 @@ def _name(shingles: np.ndarray, salt: int) -> int:
 
 
 def shingle_profiles(docs: DataFrame, size: int) -> DataFrame:
-    """(key, n, name, check, sketch) of every text; texts without words have n = 0."""
+    """(key, n, name, check, sketch) and the PARITIES of every text; texts without words have n = 0."""
     kind = docs.schema["key"].dataType.simpleString()
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,9 +144,12 @@ def shingle_profiles(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 rows.column("key"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_name(s, 0) for s in sets], pa.int64()), pa.array([_name(s, 77) for s in sets], pa.int64()),
-                pa.array([sketch(s) if len(s) else b"" for s in sets], pa.binary())], names=["key", "n", "name", "check", "sketch"])
+                pa.array([sketch(s) if len(s) else b"" for s in sets], pa.binary()),
+                *map(pa.array, np.stack([parities(s) for s in sets], axis=1))],
+                names=["key", "n", "name", "check", "sketch", *PARITIES])
 
-    return docs.mapInArrow(profile, f"key {kind}, n long, name long, check long, sketch binary")
+    return docs.mapInArrow(profile, f"key {kind}, n long, name long, check long, sketch binary, "
+                           + ", ".join(f"{p} long" for p in PARITIES))
 
 
 def set_signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -228,10 +243,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     to_least = shared.where("name <> least").select(F.col("least").alias("a_name"), F.col("name").alias("b_name")).distinct()
     links = stored(_linked(to_least, firsts, sets, percent), "links")
     group = links.groupBy(F.col("b_name").alias("name")).agg(F.min("a_name").alias("group"))
-    others = shared.where("name <> least").join(group, "name", "left").select(
-        "signature", "name", F.coalesce("group", "name").alias("group"))
-    a, b = (others.select("signature", F.col("name").alias(f"{side}_name"), F.col("group").alias(f"{side}_group")) for side in "ab")
-    rest = a.join(b, "signature").where("a_name < b_name AND a_group <> b_group").select("a_name", "b_name").distinct()
+    others = stored(to_least.withColumnRenamed("b_name", "name").join(group, "name", "left")
+                    .join(firsts.select("name", "n", *PARITIES), "name")
+                    .withColumn("group", F.coalesce("group", "name")), "members")
+    a, b = (others.select("a_name", *(F.col(c).alias(f"{side}_{c}") for c in ("name", "group", "n", *PARITIES)))
+            .withColumnRenamed("a_name", "least") for side in "xy")
+    differing = sum((F.bit_count(F.col(f"x_{p}").bitwiseXOR(F.col(f"y_{p}"))) for p in PARITIES), F.lit(0))
+    possible = (100 + percent) * differing <= (100 - percent) * (F.col("x_n") + F.col("y_n"))
+    rest = (a.join(b, (a["least"] == b["least"]) & F.expr("x_name < y_name AND x_group <> y_group") & possible)
+            .select(F.col("x_name").alias("a_name"), F.col("y_name").alias("b_name")).distinct())
     more = _linked(rest, firsts, sets, percent)
 
     reached = components(links.unionByName(more).select("a", "b"))

@@ -58,13 +58,13 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return body[at[0]:at[-1]], at - at[0]
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple]:
-    """Cut batches into runs of rows with about BLOCK_BYTES of text: (rows, bytes, row offsets)."""
+def text_blocks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = BLOCK_BYTES) -> Iterator[tuple]:
+    """Cut batches into runs of rows with about ``size`` bytes of text: (rows, bytes, row offsets)."""
     for batch in batches:
         body, at = utf8(batch.column(text))
         first = 0
         while first < batch.num_rows:
-            last = max(first + 1, int(np.searchsorted(at, at[first] + BLOCK_BYTES, side="right")) - 1)
+            last = max(first + 1, int(np.searchsorted(at, at[first] + size, side="right")) - 1)
             yield batch.slice(first, last - first), body[at[first]:at[last]], at[first:last + 1] - at[first]
             first = last
 
