@@ -22,7 +22,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accountpulse.llm.components import components
@@ -98,12 +98,6 @@ def signatures(shingles: np.ndarray, percent: int, table: tuple[Band, ...]) -> n
     return np.unique(np.concatenate(out)) if out else np.empty(0, np.uint64)
 
 
-def sketch(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each of about as many equal parts of the hash range as there are shingles."""
-    bits = max(3, (len(shingles) - 1).bit_length())
-    return np.minimum(np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
-
-
 def parities(shingles: np.ndarray) -> np.ndarray:
     """Whether the number of shingles in each 512th of the hash range is odd, as eight integers.
 
@@ -114,12 +108,19 @@ def parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+def fine_parities(shingles: np.ndarray) -> bytes:
+    """The same for at least twice as many parts as shingles, by the lowest bits of the hashes."""
+    parts = max(512, 1 << (2 * len(shingles)).bit_length())
+    odd = np.bincount((shingles & np.uint64(parts - 1)).astype(np.int64), minlength=parts) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
 def may_match(a: bytes, b: bytes, sizes: int, percent: int) -> bool:
-    """False only if the sketches differ more than sets of that similarity can."""
-    a, b = (np.frombuffer(x, np.uint8).astype(np.int32) for x in (a, b))
-    while len(a) != len(b):
-        a, b = (a.reshape(-1, 2).sum(axis=1), b) if len(a) > len(b) else (a, b.reshape(-1, 2).sum(axis=1))
-    return (100 + percent) * int(np.abs(a - b).sum()) <= (100 - percent) * sizes
+    """False only if the fine parities differ in more bits than similar sets of ``sizes`` shingles in all can."""
+    a, b = sorted((np.frombuffer(x, np.uint8) for x in (a, b)), key=len)
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return (100 + percent) * int(np.bitwise_count(a ^ b).sum()) <= (100 - percent) * sizes
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -136,7 +137,7 @@ def _name(shingles: np.ndarray, salt: int) -> int:
 
 
 def shingle_profiles(docs: DataFrame, size: int) -> DataFrame:
-    """(key, n, name, check, sketch) and the PARITIES of every text; texts without words have n = 0."""
+    """(key, n, name, check, odd) and the PARITIES of every text; texts without words have n = 0."""
     kind = docs.schema["key"].dataType.simpleString()
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,11 +145,11 @@ def shingle_profiles(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 rows.column("key"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_name(s, 0) for s in sets], pa.int64()), pa.array([_name(s, 77) for s in sets], pa.int64()),
-                pa.array([sketch(s) if len(s) else b"" for s in sets], pa.binary()),
+                pa.array([fine_parities(s) for s in sets], pa.binary()),
                 *map(pa.array, np.stack([parities(s) for s in sets], axis=1))],
-                names=["key", "n", "name", "check", "sketch", *PARITIES])
+                names=["key", "n", "name", "check", "odd", *PARITIES])
 
-    return docs.mapInArrow(profile, f"key {kind}, n long, name long, check long, sketch binary, "
+    return docs.mapInArrow(profile, f"key {kind}, n long, name long, check long, odd binary, "
                            + ", ".join(f"{p} long" for p in PARITIES))
 
 
@@ -193,26 +194,47 @@ def shared_signatures(signed: DataFrame, percent: int) -> DataFrame:
             .unionByName(common.join(spared, ["name", "band"], "left_anti").drop("sets", "band")))
 
 
-def _linked(pairs: DataFrame, profiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of candidate pairs of names, the (a_name, b_name, a, b) whose sets are similar; a and b are keys."""
-    a, b = (profiles.select(*(F.col(c).alias(f"{side}_{c}") for c in ("name", "key", "n", "sketch"))) for side in "ab")
-    close = (F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent)
-    near = pairs.join(a, "a_name").join(b, "b_name").where(close)
+def _possible(x: str, y: str, percent: int) -> Column:
+    """Whether two sets, with their columns behind the prefixes ``x`` and ``y``, can be similar by size and parities."""
+    differing = sum((F.bit_count(F.col(f"{x}_{p}").bitwiseXOR(F.col(f"{y}_{p}"))) for p in PARITIES), F.lit(0))
+    return ((F.least(f"{x}_n", f"{y}_n") * 100 >= F.greatest(f"{x}_n", f"{y}_n") * percent)
+            & ((100 + percent) * differing <= (100 - percent) * (F.col(f"{x}_n") + F.col(f"{y}_n"))))
+
+
+def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
+    return rows.select(*(F.col(c).alias(f"{prefix}_{c}") for c in rows.columns))
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the candidate pairs (a, b) whose sets are similar: sifted by fine parities, then compared exactly."""
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()
-            fits = [may_match(x, y, int(n), percent) for x, y, n in zip(
-                batch.column("a_sketch").to_pylist(), batch.column("b_sketch").to_pylist(), sizes, strict=True)]
-            yield batch.select(columns).filter(pa.array(fits, pa.bool_()))
-
-    columns = ["a_name", "b_name", "a_key", "b_key", "a_n", "b_n"]
-    sifted = near.select(*columns, "a_sketch", "b_sketch").mapInArrow(sift, near.select(columns).schema)
-    both = (sifted.join(sets.select(F.col("key").alias("a_key"), F.col("shingles").alias("a_set")), "a_key")
-            .join(sets.select(F.col("key").alias("b_key"), F.col("shingles").alias("b_set")), "b_key"))
+            columns = [batch.column(c).to_pylist() for c in ("a_odd", "b_odd", "sizes")]
+            fits = [may_match(*row, percent) for row in zip(*columns, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(fits, pa.bool_()))
+
+    a, b = (profiles.select(F.col("key").alias(c), F.col("odd").alias(f"{c}_odd"), F.col("n").alias(f"{c}_n")) for c in "ab")
+    pairs = stored(pairs.join(a, "a").join(b, "b").select("a", "b", "a_odd", "b_odd", (F.col("a_n") + F.col("b_n")).alias("sizes"))
+                   .mapInArrow(sift, pairs.schema), "pairs")
+    sets = list_sets(docs, pairs, size)
+    a, b = (sets.select(F.col("key").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
     shared = F.size(F.array_intersect("a_set", "b_set"))
-    similar = 100 * shared >= percent * (F.col("a_n") + F.col("b_n") - shared)
-    return both.where(similar).select("a_name", "b_name", F.col("a_key").alias("a"), F.col("b_key").alias("b"))
+    similar = 100 * shared >= percent * (F.size("a_set") + F.size("b_set") - shared)
+    return pairs.join(a, "a").join(b, "b").where(similar).select("a", "b")
+
+
+def list_sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """(key, shingles) of the documents that occur in the pairs (a, b)."""
+    kind = docs.schema["key"].dataType.simpleString()
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, sets in _sets(batches, size):
+            lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)]).astype(np.int32), np.concatenate(sets).view(np.int64))
+            yield pa.RecordBatch.from_arrays([rows.column("key"), lists], names=["key", "shingles"])
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    return stored(docs.join(wanted, "key", "left_semi").mapInArrow(list_shingles, f"key {kind}, shingles array<long>"), "sets")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -223,42 +245,31 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ``component_id`` is the least key reachable by links, so rows with equal sets share one.
     NULL texts and texts without words are linked with nothing. Keys are unique and not NULL.
     """
-    kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     profiles = stored(shingle_profiles(rows, size), "shingle-profiles")
     classes = stored(profiles.where("n > 0").groupBy("name", "check", "n").agg(F.min("key").alias("first")), "classes")
     shared = stored(shared_signatures(set_signatures(rows, size, percent), percent), "shared-signatures")
 
-    several = shared.select("name").distinct().join(classes, "name").select(F.col("first").alias("key"))
-    firsts = stored(profiles.join(several, "key", "left_semi"), "first-profiles")
-
-    def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, sets in _sets(batches, size):
-            lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)]).astype(np.int32),
-                                             np.concatenate(sets).view(np.int64) if sets else [])
-            yield pa.RecordBatch.from_arrays([block.column("key"), lists], names=["key", "shingles"])
-
-    sets = stored(rows.join(several, "key", "left_semi").mapInArrow(list_sets, f"key {kind}, shingles array<long>"), "sets")
-
-    to_least = shared.where("name <> least").select(F.col("least").alias("a_name"), F.col("name").alias("b_name")).distinct()
-    links = stored(_linked(to_least, firsts, sets, percent), "links")
-    group = links.groupBy(F.col("b_name").alias("name")).agg(F.min("a_name").alias("group"))
-    others = stored(to_least.withColumnRenamed("b_name", "name").join(group, "name", "left")
-                    .join(firsts.select("name", "n", *PARITIES), "name")
-                    .withColumn("group", F.coalesce("group", "name")), "members")
-    a, b = (others.select("a_name", *(F.col(c).alias(f"{side}_{c}") for c in ("name", "group", "n", *PARITIES)))
-            .withColumnRenamed("a_name", "least") for side in "xy")
-    differing = sum((F.bit_count(F.col(f"x_{p}").bitwiseXOR(F.col(f"y_{p}"))) for p in PARITIES), F.lit(0))
-    possible = (100 + percent) * differing <= (100 - percent) * (F.col("x_n") + F.col("y_n"))
-    rest = (a.join(b, (a["least"] == b["least"]) & F.expr("x_name < y_name AND x_group <> y_group") & possible)
-            .select(F.col("x_name").alias("a_name"), F.col("y_name").alias("b_name")).distinct())
-    more = _linked(rest, firsts, sets, percent)
-
-    reached = components(links.unionByName(more).select("a", "b"))
-    least = classes.join(reached, F.col("first") == F.col("node"), "left").select(
+    members = stored(shared.select("least", "name").distinct().join(
+        classes.join(profiles.select("key", *PARITIES), F.col("first") == F.col("key")).drop("first", "check"), "name"), "members")
+    least = _prefixed(members.where("least = name"), "x").drop("x_name")
+    to_least = (_prefixed(members.where("least <> name"), "y").join(least, F.col("x_least") == F.col("y_least"))
+                      .where(_possible("x", "y", percent)).select(F.col("x_key").alias("a"), F.col("y_key").alias("b"))
+    links = stored(_linked(to_least, rows, profiles, size, percent), "links")
+
+    group = links.groupBy(F.col("b").alias("key")).agg(F.min("a").alias("group"))
+    others = members.where("least <> name").join(group, "key", "left").withColumn("group", F.coalesce("group", "key"))
+    x, y = _prefixed(others, "x"), _prefixed(others, "y")
+    rest = (x.join(y, (F.col("x_least") == F.col("y_least")) & (F.col("x_key") < F.col("y_key"))
+                         & (F.col("x_group") != F.col("y_group")) & _possible("x", "y", percent))
+                  .select(F.col("x_key").alias("a"), F.col("y_key").alias("b")).distinct())
+    more = _linked(rest, rows, profiles, size, percent)
+
+    reached = components(links.unionByName(more))
+    found = classes.join(reached, F.col("first") == F.col("node"), "left").select(
         "name", "check", "n", F.coalesce("component", "first").alias("component"))
     return (profiles.select("key", "n", F.when(F.col("n") > 0, F.col("name")).alias("name"), "check")
-            .join(least, ["name", "check", "n"], "left")
+            .join(found, ["name", "check", "n"], "left")
             .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component_id")))
 
 
