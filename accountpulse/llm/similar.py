@@ -254,15 +254,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         classes.join(profiles.select("key", *PARITIES), F.col("first") == F.col("key")).drop("first", "check"), "name"), "members")
     least = _prefixed(members.where("least = name"), "x").drop("x_name")
     to_least = (_prefixed(members.where("least <> name"), "y").join(least, F.col("x_least") == F.col("y_least"))
-                      .where(_possible("x", "y", percent)).select(F.col("x_key").alias("a"), F.col("y_key").alias("b"))
+                .where(_possible("x", "y", percent)).select(F.col("x_key").alias("a"), F.col("y_key").alias("b")))
     links = stored(_linked(to_least, rows, profiles, size, percent), "links")
 
     group = links.groupBy(F.col("b").alias("key")).agg(F.min("a").alias("group"))
     others = members.where("least <> name").join(group, "key", "left").withColumn("group", F.coalesce("group", "key"))
     x, y = _prefixed(others, "x"), _prefixed(others, "y")
     rest = (x.join(y, (F.col("x_least") == F.col("y_least")) & (F.col("x_key") < F.col("y_key"))
-                         & (F.col("x_group") != F.col("y_group")) & _possible("x", "y", percent))
-                  .select(F.col("x_key").alias("a"), F.col("y_key").alias("b")).distinct())
+                   & (F.col("x_group") != F.col("y_group")) & _possible("x", "y", percent))
+            .select(F.col("x_key").alias("a"), F.col("y_key").alias("b")).distinct())
     more = _linked(rest, rows, profiles, size, percent)
 
     reached = components(links.unionByName(more))
