@@ -10,8 +10,8 @@ signatures are not similar, and the others are compared exactly.
 * For each band the cheapest mix of plain and one-deletion segments is chosen. It has a
   surplus, so that a set can leave out its most common signatures.
 * Documents with equal shingle sets count as one set. All sets that share a signature are
-  first compared with the least of them, then those not linked to the same one with each
-  other, if their parities allow it.
+  first compared with the most typical of them, then those not linked to the same one with
+  each other, if their parities allow it.
 """
 
 from __future__ import annotations
@@ -176,7 +176,7 @@ def set_signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def shared_signatures(signed: DataFrame, percent: int) -> DataFrame:
-    """(signature, name, least) for signatures of several sets, ``least`` being the first of them.
+    """(signature, name, least, sets) for signatures of several sets, ``least`` being the first of them.
 
     A set leaves out its common signatures of a band if they weigh no more than the surplus:
     it then shares another one with every similar set.
@@ -190,8 +190,7 @@ def shared_signatures(signed: DataFrame, percent: int) -> DataFrame:
     common = shared.where(F.col("sets") > COMMON).withColumn("band", band)
     spared = (common.groupBy("name", "band").agg(F.sum(weight).alias("weight"))
               .where(F.col("weight") <= F.get(surplus, F.col("band"))))
-    return (shared.where(F.col("sets") <= COMMON).drop("sets")
-            .unionByName(common.join(spared, ["name", "band"], "left_anti").drop("sets", "band")))
+    return shared.where(F.col("sets") <= COMMON).unionByName(common.join(spared, ["name", "band"], "left_anti").drop("band"))
 
 
 def _possible(x: str, y: str, percent: int) -> Column:
@@ -250,15 +249,17 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     classes = stored(profiles.where("n > 0").groupBy("name", "check", "n").agg(F.min("key").alias("first")), "classes")
     shared = stored(shared_signatures(set_signatures(rows, size, percent), percent), "shared-signatures")
 
-    members = stored(shared.select("least", "name").distinct().join(
+    members = stored(shared.groupBy("least", "name").agg(F.sum("sets").alias("typical")).join(
         classes.join(profiles.select("key", *PARITIES), F.col("first") == F.col("key")).drop("first", "check"), "name"), "members")
-    least = _prefixed(members.where("least = name"), "x").drop("x_name")
-    to_least = (_prefixed(members.where("least <> name"), "y").join(least, F.col("x_least") == F.col("y_least"))
-                .where(_possible("x", "y", percent)).select(F.col("x_key").alias("a"), F.col("y_key").alias("b")))
-    links = stored(_linked(to_least, rows, profiles, size, percent), "links")
+    center = (members.groupBy("least").agg(F.max_by(F.struct("key", "n", *PARITIES), F.struct("typical", "key")).alias("center"))
+              .select("least", "center.*"))
+    x, y = _prefixed(center, "x"), _prefixed(members, "y")
+    to_center = (y.join(x, (F.col("x_least") == F.col("y_least")) & (F.col("x_key") != F.col("y_key")) & _possible("x", "y", percent))
+                 .select(F.col("x_key").alias("a"), F.col("y_key").alias("b")).distinct())
+    links = stored(_linked(to_center, rows, profiles, size, percent), "links")
 
     group = links.groupBy(F.col("b").alias("key")).agg(F.min("a").alias("group"))
-    others = members.where("least <> name").join(group, "key", "left").withColumn("group", F.coalesce("group", "key"))
+    others = members.join(center, ["least", "key"], "left_anti").join(group, "key", "left").withColumn("group", F.coalesce("group", "key"))
     x, y = _prefixed(others, "x"), _prefixed(others, "y")
     rest = (x.join(y, (F.col("x_least") == F.col("y_least")) & (F.col("x_key") < F.col("y_key"))
                    & (F.col("x_group") != F.col("y_group")) & _possible("x", "y", percent))
