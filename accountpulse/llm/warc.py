@@ -39,16 +39,21 @@ def record_id(*parts: str) -> str:
     return f"<urn:uuid:{uuid5(NAMESPACE_URL, chr(0).join(parts))}>"
 
 
-def plain_text(html: str) -> str:
-    """Visible text, with a line for each block element."""
-    lines = unescape(TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", html)))).split("\n")
+def visible(html: str) -> str:
+    """The page without its head, comments, scripts and styles."""
+    return HIDDEN.sub(" ", html)
+
+
+def plain_text(body: str) -> str:
+    """Text of a visible page, with a line for each block element."""
+    lines = unescape(TAG.sub("", BREAK.sub("\n", body))).split("\n")
     return "\n".join(line for line in (SPACE.sub(" ", line).strip() for line in lines) if line)
 
 
-def links(html: str, base: str) -> list[str]:
-    """Absolute targets of the page's links, each once, in order; malformed ones are kept as they stand."""
+def links(body: str, base: str) -> list[str]:
+    """Absolute targets of a visible page's links, each once, in order; malformed ones are kept as they stand."""
     found = {}
-    for match in LINK.finditer(HIDDEN.sub(" ", html)):
+    for match in LINK.finditer(body):
         target = unescape(next(g for g in match.groups() if g is not None)).strip()
         try:
             found[urljoin(base, target)] = None
@@ -59,18 +64,19 @@ def links(html: str, base: str) -> list[str]:
 
 def derived_records(identity: str, url: str, headers: dict[str, str], html: str) -> list[tuple]:
     """The response record and the two records made from it."""
-    source = record_id("response", identity, url, digest(html))
-    response = {"Content-Type": "application/http; msgtype=response", "WARC-Payload-Digest": digest(html)}
+    payload, body = digest(html), visible(html)
+    source = record_id("response", identity, url, payload)
+    response = {"Content-Type": "application/http; msgtype=response", "WARC-Payload-Digest": payload}
     title = TITLE.search(html)
     language = LANGUAGE.search(html)
     facts = [("title", SPACE.sub(" ", unescape(title[1])).strip().replace("\n", " ") if title else ""),
              ("language", language[1].lower() if language else ""),
              *((f"source-{name.lower()}", value) for name, value in sorted(headers.items())),
-             *(("outlink", link) for link in links(html, url))]
+             *(("outlink", link) for link in links(body, url))]
     metadata = "".join(f"{name}: {value}\r\n" for name, value in facts if value)
-    text = plain_text(html)
+    text = plain_text(body)
     status = "HTTP/1.1 200 OK\r\n" + "".join(f"{name}: {value}\r\n" for name, value in sorted(headers.items())) + "\r\n"
-    back = {"WARC-Source-Payload-Digest": digest(html)}
+    back = {"WARC-Source-Payload-Digest": payload}
     return [(source, "response", url, None, response, status + html),
             (record_id("metadata", source), "metadata", url, source, {"Content-Type": "application/warc-fields", **back}, metadata),
             (record_id("conversion", source), "conversion", url, source, {"Content-Type": "text/plain; charset=utf-8", **back}, text)]
