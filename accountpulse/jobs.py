@@ -241,68 +241,71 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- ingestion, incremental loads and streams
 #
-# These write their tables into a fresh folder inside the session's shared
-# checkpoint folder and return the written result.
+# These write their tables into ``out_dir`` and return the written result. Run one again with
+# the same folder and it goes on from its last committed progress. Without a folder they
+# use a fresh one inside the session's shared checkpoint folder.
 
-def ingest_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_sessions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     from .sources import ingest
-    return ingest.ingest_sessions(spark, f"{folder}/sessions.parquet", ingest.work_dir(spark, "ingest-sessions"))
+    return ingest.ingest_sessions(spark, f"{folder}/sessions.parquet", out_dir or ingest.work_dir(spark, "ingest-sessions"))
 
 
-def ingest_app_actions(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_app_actions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     from .sources import ingest
     out = ingest.ingest_app_actions(spark, f"{folder}/app_actions.parquet",
-                                    ingest.work_dir(spark, "ingest-app-actions"), CFG.zone)
+                                    out_dir or ingest.work_dir(spark, "ingest-app-actions"), CFG.zone)
     return out.select("action_id", "source", "local_date", "base_date", "user_id", "contract_id", "_synced_at")
 
 
-def incremental_sessions_upsert(spark: SparkSession, folder: str, n_batches: int = 4) -> DataFrame:
+def incremental_sessions_upsert(spark: SparkSession, folder: str, n_batches: int = 4,
+                                out_dir: str | None = None) -> DataFrame:
     from .sources import incremental, ingest
     src = _t(spark, folder)["sessions"]
     bounds = incremental.sync_bounds(src, n_batches)
     # Stored by month of the session: a batch of new syncs rewrites only the months it reaches.
     month = F.date_format(utc_date("day"), "yyyy-MM")
-    out = incremental.upsert_by_key(spark, src, ingest.work_dir(spark, "sessions-upsert"), "event_id", bounds,
+    out = incremental.upsert_by_key(spark, src, out_dir or ingest.work_dir(spark, "sessions-upsert"), "event_id", bounds,
                                     part=month)
     return out.select("event_id", "status", "_synced_at")
 
 
-def incremental_app_actions_append(spark: SparkSession, folder: str, n_batches: int = 4) -> DataFrame:
+def incremental_app_actions_append(spark: SparkSession, folder: str, n_batches: int = 4,
+                                out_dir: str | None = None) -> DataFrame:
     from .sources import incremental, ingest
     src = _t(spark, folder)["app_actions"]
     bounds = incremental.sync_bounds(src, n_batches)
-    out = incremental.append_new_keys(spark, src, ingest.work_dir(spark, "app-actions-append"), "action_id", bounds)
+    out = incremental.append_new_keys(spark, src, out_dir or ingest.work_dir(spark, "app-actions-append"), "action_id", bounds)
     return out.select("action_id", "source", "base_date")
 
 
-def stream_paid_sessions_daily(spark: SparkSession, folder: str) -> DataFrame:
+def stream_paid_sessions_daily(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     from .sources.ingest import work_dir
     from .streaming import jobs as streams
-    out = work_dir(spark, "stream-paid-sessions")
+    out = out_dir or work_dir(spark, "stream-paid-sessions")
     streams.run_until_done(streams.start_paid_sessions_daily(spark, folder, out, CFG))
     return streams.paid_sessions_daily_result(spark, out)
 
 
-def stream_app_actions_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_app_actions_dedup(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     from .sources.ingest import work_dir
     from .streaming import jobs as streams
-    out = work_dir(spark, "stream-app-actions")
+    out = out_dir or work_dir(spark, "stream-app-actions")
     streams.run_until_done(streams.start_app_actions_dedup(spark, folder, out))
     return streams.app_actions_dedup_result(spark, out)
 
 
-def stream_portal_visitors_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def stream_portal_visitors_monthly(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     from .sources.ingest import work_dir
     from .streaming import jobs as streams
-    out = work_dir(spark, "stream-portal-visitors")
+    out = out_dir or work_dir(spark, "stream-portal-visitors")
     streams.run_until_done(streams.start_portal_visitors_monthly(spark, folder, out, CFG))
     return streams.portal_visitors_monthly_result(spark, out)
 
 
-def stream_late_arrival_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def stream_late_arrival_monitor(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     from .sources.ingest import work_dir
     from .streaming import jobs as streams
-    out = work_dir(spark, "stream-late-arrivals")
+    out = out_dir or work_dir(spark, "stream-late-arrivals")
     streams.run_until_done(streams.start_late_arrival_monitor(spark, folder, out, CFG))
     return streams.late_arrival_monitor_result(spark, out)
 
