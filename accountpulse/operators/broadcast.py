@@ -2,9 +2,9 @@
 
 Dimension tables (companies, contracts, plans) are small in most deployments
 but grow with the business. Shipping one whole to every task is only safe
-below a bound, so the bound is checked before the hint is given: one bounded
-job (it stops after ``max_rows + 1`` rows) counts the rows and adds up their
-bytes — measured lengths for strings and binaries, type widths for the rest.
+below a bound, so the bound is checked before the hint is given: one aggregation
+counts the rows and adds up their bytes — measured lengths for strings and
+binaries, type widths for the rest — and moves one partial sum per task.
 Above either bound the join stays a shuffle join, and adaptive execution may
 still convert it at runtime.
 """
@@ -20,14 +20,23 @@ from pyspark.sql import types as T
 DEFAULT_MAX_BYTES = 256 * 1024 * 1024
 
 # Decisions already proven, keyed by what determines them: the plan (its semantic hash) and
-# the files it reads. Parquet files are written once, so the same plan over the same files
-# has the same size; a new extract has new files and is checked again.
+# the files it reads with their lengths and times of change. A new extract, or a table
+# written again in its old place, is checked again.
 _checked: dict[tuple, bool] = {}
 
 
 def _data_key(df: DataFrame) -> tuple | None:
     files = df.inputFiles()
-    return (df.semanticHash(), tuple(sorted(files))) if files else None
+    if not files:
+        return None
+    spark = df.sparkSession
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    stamps = []
+    for file in sorted(files):
+        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        stamps.append((file, status.getLen(), status.getModificationTime()))
+    return df.semanticHash(), tuple(stamps)
 
 
 def _value_bytes(field: T.StructField) -> Column:
@@ -55,7 +64,7 @@ def is_small(df: DataFrame, max_rows: int, cache_key: tuple | None = None,
     if key is not None and key in _checked:
         return _checked[key]
     width = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0)) if df.schema.fields else F.lit(0)
-    rows, size = (df.limit(max_rows + 1).select(width.cast("long").alias("_w"))
+    rows, size = (df.select(width.cast("long").alias("_w"))
                   .agg(F.count(F.lit(1)), F.coalesce(F.sum("_w"), F.lit(0))).first())
     small = rows <= max_rows and size <= max_bytes
     if key is not None:

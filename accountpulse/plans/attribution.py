@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..config import ReportConfig
 from ..operators.broadcast import broadcast_if_small, spread_null_key
+from ..operators.latest import latest_per_id
 from .ledger import LEDGER_COLUMNS, wide_ledger
 
 
@@ -124,11 +125,13 @@ def contract_attribution(tables, cfg: ReportConfig | None = None) -> DataFrame:
     """Company of each distinct app action and session: via its contract, else (sessions) its own
     company id; ``kept`` says whether that company is a kept account."""
     cfg = cfg or ReportConfig()
-    app = tables["app_actions"].select(F.col("action_id").alias("row_id"), F.lit("app_actions").alias("table"),
-                                       "contract_id", F.lit(None).cast("long").alias("company_ref"))
-    ses = tables["sessions"].select(F.col("event_id").alias("row_id"), F.lit("sessions").alias("table"),
-                                    "contract_id", F.col("company_id").try_cast("long").alias("company_ref"))
-    rows = app.unionByName(ses).where(F.col("row_id").isNotNull()).distinct()
+    app = latest_per_id(tables["app_actions"], "action_id", ["contract_id"]).select(
+        F.col("action_id").alias("row_id"), F.lit("app_actions").alias("table"), "contract_id",
+        F.lit(None).cast("long").alias("company_ref"))
+    ses = latest_per_id(tables["sessions"], "event_id", ["contract_id", "company_id"]).select(
+        F.col("event_id").alias("row_id"), F.lit("sessions").alias("table"), "contract_id",
+        F.col("company_id").try_cast("long").alias("company_ref"))
+    rows = app.unionByName(ses).where(F.col("row_id").isNotNull())
     rows = rows.withColumn("_ck", spread_null_key(F.col("contract_id"), F.col("row_id")))
     rows = rows.join(contract_dim(tables, cfg), F.col("_ck") == F.col("_contract_key"), "left").drop("_ck")
     rows = rows.withColumn("company_id", F.coalesce("_contract_company", "company_ref"))

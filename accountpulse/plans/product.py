@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..config import ReportConfig
 from ..functions.timefns import local_date, month_label
+from ..operators.latest import latest_per_id
 from ..operators.sessionize import split_visits
 from .attribution import attribute_companies
 from .ledger import journey_start_keys
@@ -31,9 +32,8 @@ def content_popularity_monthly(app: DataFrame, cfg: ReportConfig | None = None)
     (each action counted once)."""
     cfg = cfg or ReportConfig()
     rows = (app.where((c("source") == "content") & c("content_id").isNotNull())
-            .select("action_id", "content_id", "user_id", "interaction",
-                    month_label(local_date("base_date", cfg.zone)).alias("month"))
-            .distinct())
+            .transform(latest_per_id, "action_id", ["base_date", "content_id", "user_id", "interaction"])
+            .withColumn("month", month_label(local_date("base_date", cfg.zone))))
     is_open = c("interaction") == "open"
     out = (rows.groupBy("month", "content_id")
            .agg(F.count(F.when(is_open, 1)).alias("opens"),
@@ -56,8 +56,8 @@ def professional_chat_load(app: DataFrame, cfg: ReportConfig | None = None) -> D
 
 def app_usage_visits(app: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each user's app actions grouped into visits split by more than ``gap_minutes`` of inactivity."""
-    rows = (app.where(c("user_id").isNotNull())
-            .select("user_id", "action_id", c("base_date").alias("ts"), "source").distinct())
+    rows = (latest_per_id(app.where(c("user_id").isNotNull()), "action_id", ["base_date", "user_id", "source"])
+            .withColumnRenamed("base_date", "ts"))
     visits = split_visits(rows, "user_id", "ts", gap_minutes * 60)
     return (visits.groupBy("user_id", "visit")
             .agg(F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"),

@@ -54,10 +54,12 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
            .withColumn("dup_rows", F.max(F.when(c("column") == _ROW, c("_row_repeats"))).over(per_table))
            .withColumn("dup_keys", F.max(F.when(c("column") == first, c("_value_repeats"))).over(per_table))
            .where(c("column") != _ROW))
-    return out.select(c("_t").alias("table"), "column", c("rows").cast("long"), c("nulls").cast("long"),
-                      c("distinct_values").cast("long"),
-                      F.coalesce("dup_rows", F.lit(0)).cast("long").alias("dup_rows"),
-                      F.coalesce("dup_keys", F.lit(0)).cast("long").alias("dup_keys"))
+    # Every column has a row, also if the table is empty.
+    every = df.sparkSession.range(1).select(F.explode(F.lit(cols)).alias("column"))
+    figures = ["rows", "nulls", "distinct_values", "dup_rows", "dup_keys"]
+    return every.join(out.drop("_t"), "column", "left").select(
+        F.lit(table).alias("table"), "column",
+        *(F.coalesce(x, F.lit(0)).cast("long").alias(x) for x in figures))
 
 
 def data_quality_report(tables, names=QUALITY_TABLES) -> DataFrame:
