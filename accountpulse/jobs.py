@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .config import ReportConfig
-from .plans import attribution, contracts, fee_movement, health, ledger, measures, portal, product, quality
+from .plans import attribution, contracts, fee_movement, finance, health, ledger, measures, portal, product, quality
 from .plans import sessions as session_jobs
 from .plans import subscriptions
 from .functions.timefns import utc_date
@@ -174,6 +174,31 @@ def company_name_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return contracts.company_name_reconciliation(t["saas_fee_payments"], t["company"])
 
 
+# ---- finance controls
+
+def account_margin_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return finance.account_margin_monthly(_t(spark, folder), CFG)
+
+
+def credit_liability_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return finance.credit_liability_monthly(t["subscription_credit_transaction"], t["plans"], CFG)
+
+
+def expired_credits(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return subscriptions.expired_credits(t["subscription_credit_transaction"], t["plans"], CFG)
+
+
+def month_close_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return finance.month_close_restatements(_t(spark, folder), CFG)
+
+
+def session_event_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return finance.session_event_reconciliation(t["sessions"], t["platform_events"])
+
+
 # ---- product usage
 
 def user_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
