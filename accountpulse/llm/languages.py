@@ -1,9 +1,9 @@
 """Language identification with a bit-sliced Bloom filter of character n-grams.
 
 Every language has the n-grams (runs of four UTF-8 bytes of lower-cased text, everything
-but letters read as one blank) that are typical of it. All languages share one filter:
+but letters read as one blank) that are typical of it. Up to 64 languages share one filter:
 each position holds a bit per language, so the AND of an n-gram's positions is the set of
-languages that contain it. A text's language is the one that contains most of its n-grams,
+languages that contain it. More languages have further filters, one for each 64. A text's language is the one that contains most of its n-grams,
 after the hits expected from false positives are taken off.
 """
 
@@ -25,7 +25,8 @@ from accountpulse.llm.words import Tally, mix, text_blocks
 
 GRAM = 4
 HASHES = 3
-MAX_LANGUAGES = 64
+# Languages that share a filter: the bits of its widest positions.
+SHARED = 64
 # An n-gram must make up this share of a language's text, so a language has 20,000 at most
 # and the filter's size has a bound whatever the corpus.
 MIN_SHARE = 1 / 20_000
@@ -40,18 +41,19 @@ CHUNK = 1 << 15
 
 @dataclass
 class LanguageFilter:
-    """Languages in order, their shared Bloom filter, and the chance of a false hit in each."""
+    """Languages in order, a Bloom filter for each SHARED of them, and the chance of a false hit in each language."""
 
     languages: list[str]
-    slices: np.ndarray
+    filters: list[np.ndarray]
     false_hits: np.ndarray
 
-    def containing(self, grams: np.ndarray) -> np.ndarray:
-        """For each n-gram the bit mask of the languages that contain it."""
-        found = None
-        for at in _positions(grams, len(self.slices)):
-            found = self.slices[at] if found is None else found & self.slices[at]
-        return found
+
+def containing(slices: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """For each n-gram the bit mask of the filter's languages that contain it."""
+    found = None
+    for at in _positions(grams, len(slices)):
+        found = slices[at] if found is None else found & slices[at]
+    return found
 
 
 def _positions(grams: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -113,43 +115,50 @@ def count_grams(docs: DataFrame, lang: str = "lang", text: str = "text") -> Data
 def fit_language_filter(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageFilter:
     """Learn from every row with a language. Rows without one are left out; NULL texts teach nothing.
 
-    At most MAX_LANGUAGES languages of 20,000 n-grams each come to the driver.
+    At most 20,000 n-grams of each language come to the driver.
     """
     counts = stored(count_grams(docs, lang, text), "language-grams")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).limit(MAX_LANGUAGES + 1)
-    if len(sizes := totals.toPandas()) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages in column {lang}")
-    if not len(sizes):
-        return LanguageFilter([], np.zeros(1, np.uint64), np.zeros(0))
-    typical = (counts.join(F.broadcast(totals), "lang")
-               .select("lang", "gram", (F.col("n") / F.col("total")).alias("share"))
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).toPandas().sort_values("lang", ignore_index=True)
+    if not len(totals):
+        return LanguageFilter([], [], np.zeros(0))
+    numbered = docs.sparkSession.createDataFrame(
+        [(name, i, total) for i, (name, total) in enumerate(zip(totals["lang"], totals["total"].tolist(), strict=True))],
+        "lang string, number int, total long")
+    typical = (counts.join(F.broadcast(numbered), "lang")
+               .select("number", "gram", (F.col("n") / F.col("total")).alias("share"))
                .where(F.col("share") >= MIN_SHARE)).toPandas()
-    return build_filter(sorted(sizes["lang"]), typical)
+    return build_filter(totals["lang"].tolist(), typical)
 
 
 def build_filter(languages: list[str], typical: pd.DataFrame) -> LanguageFilter:
-    """Enter (lang, gram, share) rows into a filter with at least eight positions per n-gram."""
+    """Enter (number of the language, gram, share) rows into filters with at least eight positions per n-gram."""
     typical = typical[typical["share"] >= MIN_RATIO * typical.groupby("gram")["share"].transform("max")]
-    size = 1 << max(10, int(8 * max(1, typical["gram"].nunique()) - 1).bit_length())
-    kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= 8 * t().itemsize)
-    slices = np.zeros(size, kind)
-    for i, name in enumerate(languages):
-        own = typical.loc[typical["lang"] == name, "gram"].to_numpy(np.uint32)
-        for at in _positions(own, size):
-            slices[at] |= kind(1 << i)
-    filled = np.array([np.mean((slices >> kind(i)) & kind(1)) for i in range(len(languages))])
-    return LanguageFilter(languages, slices, filled ** HASHES)
+    filters, filled = [], []
+    for begin in range(0, len(languages), SHARED):
+        count = min(SHARED, len(languages) - begin)
+        part = typical[typical["number"].between(begin, begin + count - 1)]
+        size = 1 << max(10, int(8 * max(1, part["gram"].nunique()) - 1).bit_length())
+        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if count <= 8 * t().itemsize)
+        slices = np.zeros(size, kind)
+        for number, own in part.groupby("number")["gram"]:
+            for at in _positions(own.to_numpy(np.uint32), size):
+                slices[at] |= kind(1 << (number - begin))
+        filters.append(slices)
+        filled += [np.mean((slices >> kind(i)) & kind(1)) for i in range(count)]
+    return LanguageFilter(languages, filters, np.array(filled) ** HASHES)
 
 
 def _decide(model: LanguageFilter, grams: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of each row's language, and the share of its n-grams which that language contains."""
     hits = np.zeros((len(model.languages), len(first) - 1))
     for begin in range(0, len(grams), CHUNK):
-        masks = model.containing(grams[begin:begin + CHUNK])
-        inside = np.clip(first - begin, 0, len(masks))
-        for i in range(len(hits)):
-            total = np.concatenate([[0], np.cumsum((masks >> masks.dtype.type(i)) & masks.dtype.type(1), dtype=np.int64)])
-            hits[i] += np.diff(total[inside])
+        part = grams[begin:begin + CHUNK]
+        inside = np.clip(first - begin, 0, len(part))
+        for number, slices in enumerate(model.filters):
+            masks = containing(slices, part)
+            for i, own in enumerate(hits[number * SHARED:(number + 1) * SHARED]):
+                total = np.concatenate([[0], np.cumsum((masks >> masks.dtype.type(i)) & masks.dtype.type(1), dtype=np.int64)])
+                own += np.diff(total[inside])
     count = np.diff(first)
     expected = model.false_hits[:, None]
     real = np.clip((hits - count * expected) / (1 - expected), 0, None)

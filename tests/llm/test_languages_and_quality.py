@@ -1,6 +1,5 @@
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from accountpulse.llm.languages import document_languages, fit_language_filter, predict_language
@@ -27,10 +26,15 @@ def test_odd_texts_have_a_defined_language(spark):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
-def test_more_languages_than_the_filter_holds(spark):
-    docs = spark.createDataFrame([(i, "text of this", f"l{i}", "s", "") for i in range(70)], SCHEMA)
-    with pytest.raises(ValueError, match="more than 64"):
-        fit_language_filter(docs)
+def test_more_languages_than_one_filter_holds(spark):
+    rng = random.Random(7)
+    alphabets = ["".join(rng.sample("abcdefghijklmnopqrstuvwxyz", 5)) for _ in range(150)]
+    rows = [(2 * i + k, prose(rng, 60, letters), f"l{i:03}", "s", "") for i, letters in enumerate(alphabets) for k in range(2)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    model = fit_language_filter(docs)
+    found = predict_language(docs, model).collect()
+    assert len(model.languages) == 150 and len(found) == 300
+    assert all(r["lang"] == r["lang_pred"] for r in found)
 
 
 def by_hand(text):
