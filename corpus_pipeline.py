@@ -20,8 +20,11 @@ from accountpulse.llm.tokens import encode, read_ranks
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a text in any known language: no letters, or no familiar n-gram."""
-    judged = predict_language(docs, fit_language_filter(docs))
+    """Drop documents without a letter, and those in no known language if any language could be learned."""
+    model = fit_language_filter(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = predict_language(docs, model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > 0)).select(docs.columns)
 
 

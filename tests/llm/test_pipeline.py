@@ -12,3 +12,10 @@ def test_every_stage_takes_odd_and_empty_tables(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, f"{data_dir}/sf0.001").count() <= docs.count()
         assert stage(spark, docs.where("false"), f"{data_dir}/sf0.001").count() == 0
+
+
+def test_documents_without_any_language_label_stay(spark, data_dir):
+    docs = spark.createDataFrame(odd_rows(0), SCHEMA)
+    assert docs.where("lang IS NOT NULL").count() == 0
+    kept = corpus_pipeline.keep_known_languages(spark, docs, f"{data_dir}/sf0.001").collect()
+    assert {r["doc_id"] for r in kept} == {3, 4, 6, 7}
