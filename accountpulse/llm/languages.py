@@ -194,6 +194,20 @@ def predict_language(docs: DataFrame, model: LanguageFilter, text: str = "text")
     return docs.mapInArrow(predict, schema)
 
 
+def least_scores(docs: DataFrame, lang: str = "lang", text: str = "text") -> dict[str, float]:
+    """For each language the score under which a text is not taken to be in it.
+
+    A quarter of the labelled texts is judged by what the others teach. The least score is a
+    third of what is usual for a language there, and no more than 99 % of its texts reach.
+    Languages without such texts are missing.
+    """
+    labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
+    judged = F.crc32("text") % 4 == 2
+    found = predict_language(labelled.where(judged), fit_language_filter(labelled.where(~judged))).where("lang = lang_pred")
+    rows = found.groupBy("lang").agg(F.percentile_approx("score", [0.01, 0.5]).alias("at")).collect()
+    return {r["lang"]: min(r["at"][0], r["at"][1] / 3) for r in rows}
+
+
 def held_out(remainders: int):
     """Whether a document is kept from learning: its id's CRC-32 leaves the remainder 2."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % remainders == 2, F.lit(False))

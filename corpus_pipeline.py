@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountpulse.llm.contamination import find_leaks
-from accountpulse.llm.languages import UNDETERMINED, fit_language_filter, predict_language
+from accountpulse.llm.languages import UNDETERMINED, fit_language_filter, least_scores, predict_language
 from accountpulse.llm.secrets import find_secrets, masked
 from accountpulse.llm.similar import similar_documents
 from accountpulse.llm.storage import stored
@@ -24,8 +24,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = fit_language_filter(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = predict_language(docs, model)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > 0)).select(docs.columns)
+    least = spark.createDataFrame(list(least_scores(docs).items()), "lang_pred string, _least double")
+    judged = predict_language(docs, model).join(F.broadcast(least), "lang_pred", "left")
+    known = (F.col("score") > 0) & (F.col("score") >= F.coalesce("_least", F.lit(0.0)))
+    return judged.where((F.col("lang_pred") != UNDETERMINED) & known).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

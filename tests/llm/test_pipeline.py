@@ -1,5 +1,7 @@
+import random
+
 import corpus_pipeline
-from tests.llm._texts import SCHEMA, odd_rows
+from tests.llm._texts import SCHEMA, odd_rows, prose
 
 
 def test_stages_pass_on_what_the_last_one_kept(spark, data_dir):
@@ -19,3 +21,15 @@ def test_documents_without_any_language_label_stay(spark, data_dir):
     assert docs.where("lang IS NOT NULL").count() == 0
     kept = corpus_pipeline.keep_known_languages(spark, docs, f"{data_dir}/sf0.001").collect()
     assert {r["doc_id"] for r in kept} == {3, 4, 6, 7}
+
+
+def test_unknown_languages_and_random_letters_are_dropped(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    polish = ("Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem "
+              "i sumieniem i powinni postępować wobec innych w duchu braterstwa.")
+    letters = prose(random.Random(8), 300, "abcdefghijklmnopqrstuvwxyz")
+    strange = spark.createDataFrame([(-1, polish, None), (-2, letters, None), (-3, polish * 20, None)], docs.schema)
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs.unionByName(strange), folder).select("doc_id").collect()}
+    with_letters = {r["doc_id"] for r in docs.where(r"text RLIKE '\\p{L}'").select("doc_id").collect()}
+    assert kept == with_letters
