@@ -30,21 +30,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return judged.where((F.col("lang_pred") != UNDETERMINED) & known).select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ``_row``, stored so that it stays the same.
+
+    Ids may be NULL or repeated, so they cannot tell rows apart.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies keep the document with the least id."""
-    groups = similar_documents(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Of each group of near copies keep one document: that with the least id, if any has one."""
+    rows = numbered(docs)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    kept = similar_documents(rows, key="_row").join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first)
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    leaks = stored(find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = stored(find_leaks(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), key="_row").select("_row").distinct(), "leaks")
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace live-looking credentials in the texts; every document stays."""
-    return masked(docs, stored(find_secrets(docs).where("live").select("doc_id", "start", "end", "live"), "live-secrets")).select(docs.columns)
+    rows = numbered(docs)
+    live = stored(find_secrets(rows, key="_row").where("live").select("_row", "start", "end", "live"), "live-secrets")
+    return masked(rows, live, key="_row").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

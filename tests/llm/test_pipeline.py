@@ -33,3 +33,20 @@ def test_unknown_languages_and_random_letters_are_dropped(spark, data_dir):
     kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs.unionByName(strange), folder).select("doc_id").collect()}
     with_letters = {r["doc_id"] for r in docs.where(r"text RLIKE '\\p{L}'").select("doc_id").collect()}
     assert kept == with_letters
+
+
+def test_rows_without_an_id_and_repeated_rows(spark, data_dir):
+    folder, rng = f"{data_dir}/sf0.001", random.Random(4)
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").where("size(split(text, ' ')) > 20").first()["text"]
+    # Made-up credentials for the test.
+    secrets = ["AKIA" + "Q7ZP2M4N8XKTB3WL", "AKIA" + "R8YQ3N5P9WJSC4VM"]
+    a, b, c = (prose(rng, 40) for _ in range(3))
+    rows = [(None, a), (None, a), (7, b), (7, b), (7, c), (5, c), (None, c), *((None, f"{prose(rng, 30)} {s}") for s in secrets), (None, item)]
+    docs = spark.createDataFrame([(i, t, "en", f"owner{n}", "") for n, (i, t) in enumerate(rows)], SCHEMA)
+    one = corpus_pipeline.keep_one_of_similar(spark, docs, folder)
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in one.collect()) == sorted(
+        [(0, a), (7, b), (5, c), *((0, t) for _, t in rows[7:])])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, one, folder)
+    assert clean.count() == 5 and clean.where(clean.text == item).count() == 0
+    texts = [r["text"] for r in corpus_pipeline.mask_live_secrets(spark, clean, folder).collect()]
+    assert len(texts) == 5 and sum(t.endswith(" [SECRET]") for t in texts) == 2 and not any("AKIA" in t for t in texts)
