@@ -12,6 +12,8 @@ signatures are not similar, and the others are compared exactly.
 * Documents with equal shingle sets count as one set. All sets that share a signature are
   first compared with the most typical of them, then those not linked to the same one with
   each other, if their parities allow it.
+* That gives the groups. Links are then counted between all distinct sets of a group, a block
+  of sets against another at a time, so that no pair becomes a row.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ BAND_GROWTH = 1.6
 COMMON = 64
 # What comparing two sets costs, in signatures.
 COMPARISON = 20
+# Sets, and shingles in all, that a block has on average at most, and shingles compared at once.
+BLOCK_SETS = 1 << 10
+BLOCK_SHINGLES = 1 << 19
+COMPARED = 1 << 12
 PARITIES = [f"odd{i}" for i in range(8)]
 
 
@@ -236,29 +242,80 @@ def list_sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     return stored(docs.join(wanted, "key", "left_semi").mapInArrow(list_shingles, f"key {kind}, shingles array<long>"), "sets")
 
 
-def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """(key, n_shingles, component_id) of every row.
+def linked_copies(sets: list[np.ndarray], copies: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the copies of the other sets it is similar to, between the rows ``left`` and ``right``.
+
+    The two are the same rows or have none in common.
+    """
+    size = np.array([len(s) for s in sets])
+    _, code, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = uses[code] > 1
+    owner, code = np.repeat(np.arange(len(sets)), size)[several], (np.cumsum(uses > 1) - 1)[code[several]]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    shared = np.zeros((len(left), len(right)))
+    for begin in range(0, int(code[-1]) + 1 if len(code) else 0, COMPARED):
+        part = slice(*np.searchsorted(code, [begin, begin + COMPARED]))
+        has = np.zeros((len(sets), int(code[part][-1]) - begin + 1), np.float32)
+        has[owner[part], code[part] - begin] = 1
+        shared += has[left] @ has[right].T
+    linked = 100 * shared >= percent * (size[left][:, None] + size[right] - shared)
+    out = np.zeros(len(sets), np.int64)
+    if np.array_equal(left, right):
+        np.fill_diagonal(linked, False)
+    else:
+        out[right] = copies[left] @ linked
+    out[left] = linked @ copies[right]
+    return out
+
+
+def count_links(sets: DataFrame, percent: int) -> DataFrame:
+    """(key, links) of distinct sets (key, component, n, copies, shingles): the copies of all sets similar to each."""
+    kind = sets.schema["key"].dataType.simpleString()
+
+    def count(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        block, low, high = (group.column(c).to_numpy() for c in ("block", "low", "high"))
+        shingles = [s.values.to_numpy() for s in group.column("shingles")]
+        links = linked_copies(shingles, group.column("copies").to_numpy(), np.flatnonzero(block == low), np.flatnonzero(block == high), percent)
+        return pa.table({"key": group.column("key"), "links": links})
+
+    blocks = sets.groupBy("component").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    placed = sets.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+    cells = (placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "block", "key", "copies", "shingles"))
+    return (cells.groupBy("component", "low", "high").applyInArrow(count, f"key {kind}, links long")
+            .groupBy("key").agg(F.sum("links").alias("links")))
+
+
+def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80,
+                      links: bool = True) -> DataFrame:
+    """(key, n_shingles, component_id, n_links) of every row.
 
     Two rows are linked if the Jaccard similarity of their sets of ``size``-word shingles
     (A-Z lower-cased; the whole text if it has fewer words) is at least ``percent`` per cent.
     ``component_id`` is the least key reachable by links, so rows with equal sets share one.
+    ``n_links`` is the number of other rows that a row is linked to; without ``links`` it is left out.
     NULL texts and texts without words are linked with nothing. Keys are unique and not NULL.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     profiles = stored(shingle_profiles(rows, size), "shingle-profiles")
-    classes = stored(profiles.where("n > 0").groupBy("name", "check", "n").agg(F.min("key").alias("first")), "classes")
+    classes = stored(profiles.where("n > 0").groupBy("name", "check", "n").agg(
+        F.min("key").alias("first"), F.count("*").alias("copies")), "classes")
     shared = stored(shared_signatures(set_signatures(rows, size, percent), percent), "shared-signatures")
 
     members = stored(shared.groupBy("least", "name").agg(F.sum("sets").alias("typical")).join(
-        classes.join(profiles.select("key", *PARITIES), F.col("first") == F.col("key")).drop("first", "check"), "name"), "members")
+        classes.join(profiles.select("key", *PARITIES), F.col("first") == F.col("key")).drop("first", "check", "copies"), "name"), "members")
     center = (members.groupBy("least").agg(F.max_by(F.struct("key", "n", *PARITIES), F.struct("typical", "key")).alias("center"))
               .select("least", "center.*"))
     x, y = _prefixed(center, "x"), _prefixed(members, "y")
     to_center = (y.join(x, (F.col("x_least") == F.col("y_least")) & (F.col("x_key") != F.col("y_key")) & _possible("x", "y", percent))
                  .select(F.col("x_key").alias("a"), F.col("y_key").alias("b")).distinct())
-    links = stored(_linked(to_center, rows, profiles, size, percent), "links")
+    central = stored(_linked(to_center, rows, profiles, size, percent), "links")
 
-    group = links.groupBy(F.col("b").alias("key")).agg(F.min("a").alias("group"))
+    group = central.groupBy(F.col("b").alias("key")).agg(F.min("a").alias("group"))
     others = members.join(center, ["least", "key"], "left_anti").join(group, "key", "left").withColumn("group", F.coalesce("group", "key"))
     x, y = _prefixed(others, "x"), _prefixed(others, "y")
     rest = (x.join(y, (F.col("x_least") == F.col("y_least")) & (F.col("x_key") < F.col("y_key"))
@@ -266,14 +323,20 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             .select(F.col("x_key").alias("a"), F.col("y_key").alias("b")).distinct())
     more = _linked(rest, rows, profiles, size, percent)
 
-    reached = components(links.unionByName(more))
-    found = classes.join(reached, F.col("first") == F.col("node"), "left").select(
-        "name", "check", "n", F.coalesce("component", "first").alias("component"))
+    reached = stored(components(central.unionByName(more)), "components")
+    found = classes.join(reached, F.col("first") == F.col("node"), "left").withColumn("component", F.coalesce("component", "first"))
+    columns = [F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component_id")]
+    if links:
+        sets = list_sets(rows, reached.select(F.col("node").alias("a"), F.col("component").alias("b")), size)
+        grouped = found.where("node IS NOT NULL").select(F.col("first").alias("key"), "component", "n", "copies")
+        linked = count_links(grouped.join(sets, "key"), percent).withColumnRenamed("key", "linked")
+        found = (found.join(linked, F.col("first") == F.col("linked"), "left")
+                 .withColumn("links", F.col("copies") - 1 + F.coalesce("links", F.lit(0))))
+        columns.append(F.coalesce("links", F.lit(0)).alias("n_links"))
     return (profiles.select("key", "n", F.when(F.col("n") > 0, F.col("name")).alias("name"), "check")
-            .join(found, ["name", "check", "n"], "left")
-            .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component_id")))
+            .join(found, ["name", "check", "n"], "left").select(columns))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents linked by a similarity of 0.85 on four-word shingles."""
+    """Groups of documents linked by a similarity of 0.85 on four-word shingles, and each document's number of links."""
     return similar_documents(spark.read.parquet(f"{folder}/documents.parquet"), size=4, percent=85)

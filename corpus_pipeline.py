@@ -42,7 +42,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Of each group of near copies keep one document: that with the least id, if any has one."""
     rows = numbered(docs)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
-    kept = similar_documents(rows, key="_row").join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first)
+    kept = similar_documents(rows, key="_row", links=False).join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first)
     return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 

@@ -1,5 +1,6 @@
 import random
 
+from accountpulse.llm import similar
 from accountpulse.llm.components import components
 from accountpulse.llm.similar import similar_documents
 from tests.llm._texts import SCHEMA, odd_rows, prose
@@ -12,14 +13,15 @@ def shingles(text, size):
 
 def brute_force(rows, size, percent):
     sets = {r[0]: shingles(r[1], size) for r in rows}
-    group = {i: i for i in sets}
+    group, links = {i: i for i in sets}, dict.fromkeys(sets, 0)
     for a in sets:
         for b in sets:
             both = len(sets[a] & sets[b])
-            if a < b and both and 100 * both >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if a < b and both and 100 * both >= percent * len(sets[a] | sets[b]):
+                links[a], links[b] = links[a] + 1, links[b] + 1
                 low, high = sorted((group[a], group[b]))
-                group = {i: low if g == high else g for i, g in group.items()}
-    return {i: (len(sets[i]), group[i]) for i in sets}
+                group = {i: low if g == high else g for i, g in group.items()} if low != high else group
+    return {i: (len(sets[i]), group[i], links[i]) for i in sets}
 
 
 def test_groups_equal_brute_force(spark):
@@ -33,11 +35,12 @@ def test_groups_equal_brute_force(spark):
             rows.append((len(rows), " ".join(copy).upper() if rng.random() < 0.2 else "  ".join(copy), "en", "s", ""))
     docs = spark.createDataFrame(rows, SCHEMA)
     for size, percent in ((4, 85), (5, 80)):
-        found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_documents(docs, size=size, percent=percent).collect()}
+        found = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in similar_documents(docs, size=size, percent=percent).collect()}
         assert found == brute_force(rows, size, percent)
 
 
-def test_a_large_group_of_near_copies(spark):
+def test_a_large_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_SETS", 50)
     rng = random.Random(5)
     base, rows = prose(rng, 120).split(), []
     for i in range(220):
@@ -45,7 +48,7 @@ def test_a_large_group_of_near_copies(spark):
         for _ in range(rng.randint(0, 6)):
             copy[rng.randrange(len(copy))] = prose(rng, 1)
         rows.append((i, " ".join(copy), "en", "s", ""))
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == brute_force(rows, 5, 80)
 
 
