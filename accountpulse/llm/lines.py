@@ -29,6 +29,8 @@ SEGMENTS = 1024
 FILTER_BYTES = 1 << 26
 # Bits for each key in the filters of lines seen once.
 KEY_BITS = 16
+# Tasks that share the documents of one line.
+SPREAD = 32
 # Hashes gathered before they are passed on.
 BATCH = 1 << 18
 
@@ -171,10 +173,12 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     plain = marked.where(F.size("_suspects") == 0).drop("_suspects").withColumn("n_dropped", F.lit(0).cast("long"))
     others = stored(marked.where(F.size("_suspects") > 0).withColumn("_row", F.monotonically_increasing_id()), "suspected-lines")
 
-    held = others.select("_row", F.col(key).alias("_key"), F.explode("_suspects").alias("_line"))
+    # A line that very many documents hold is spread over several tasks of the join.
+    held = others.select("_row", F.col(key).alias("_key"), (F.col("_row") % SPREAD).alias("_part"), F.explode("_suspects").alias("_line"))
     repeated = (held.groupBy("_line").agg(F.count("*").alias("_n"), F.max("_key").alias("_last"))
-                .where(F.col("_n") >= documents))
-    dropped = (held.join(repeated, "_line").where(~F.col("_key").eqNullSafe(F.col("_last")))
+                .where(F.col("_n") >= documents)
+                .select("_line", "_last", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).cast("long").alias("_part")))
+    dropped = (held.join(repeated, ["_line", "_part"]).where(~F.col("_key").eqNullSafe(F.col("_last")))
                .groupBy("_row").agg(F.collect_list("_line").alias("_dropped")))
     cleaned = (others.join(dropped, "_row", "left").withColumn("_clean", without(text, "_dropped"))
                .withColumn(text, F.col("_clean")[text]).withColumn("n_dropped", F.col("_clean.n_dropped")))
