@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .config import ReportConfig
-from .plans import attribution, contracts, fee_movement, finance, health, ledger, measures, portal, product, quality
+from .plans import (attribution, contracts, coverage, engagement, fee_movement, finance, health, ledger, measures, portal,
+                    product, quality)
 from .plans import sessions as session_jobs
 from .plans import subscriptions
 from .functions.timefns import utc_date
@@ -81,6 +82,18 @@ def engagement_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return measures.engagement_monthly(_t(spark, folder), CFG)
 
 
+def engagement_channels_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.engagement_channels_monthly(_t(spark, folder), CFG)
+
+
+def access_code_activation_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.access_code_activation_monthly(_t(spark, folder), CFG)
+
+
+def account_coverage_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.account_coverage_monthly(_t(spark, folder), CFG)
+
+
 def session_volume_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return measures.session_volume_monthly(_t(spark, folder), CFG)
 

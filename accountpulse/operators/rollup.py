@@ -15,8 +15,7 @@ access code, session, content, ...) — and
    flags and adding values. This input is already small.
 
 Optionally, records of one kind are checked for membership in a key table
-(for example "the user exists in the profile register") between the two steps;
-only that kind's records take part in that join.
+(for example "the user exists in the profile register") between the two steps.
 """
 
 from __future__ import annotations
@@ -131,16 +130,9 @@ def distinct_rollup(df: DataFrame, group: Sequence[str], entities: Sequence[Enti
         keys = (membership.keys.select(kind.alias("kind"),
                                        F.col(membership.keys.columns[0]).cast("string").alias("id"))
                 .where(F.col("id").isNotNull()).distinct().withColumn("_member", F.lit(True)))
-        if membership.broadcast:
-            # Joined on (kind, id) so records of other kinds pass through unmatched; the
-            # plan stays a single pass over the records.
-            per_id = per_id.join(F.broadcast(keys), ["kind", "id"], "left")
-        else:
-            # A shuffle join: only records of the member kind take part in it, and the
-            # other kinds go around it instead of being shuffled for nothing.
-            checked = per_id.where(F.col("kind") == kind).join(keys, ["kind", "id"], "left")
-            others = per_id.where(F.col("kind") != kind).withColumn("_member", F.lit(None).cast("boolean"))
-            per_id = checked.unionByName(others)
+        # Joined on (kind, id), so records of other kinds pass through unmatched and the plan
+        # stays a single pass over the records.
+        per_id = per_id.join(F.broadcast(keys) if membership.broadcast else keys, ["kind", "id"], "left")
     elif member_names:
         raise ValueError("measures need membership but none was given")
 

@@ -79,8 +79,8 @@ def corp_flag(plan_type: Column, sub_status: Column, subscription_id: Column) ->
 def attribute_plans(rows: DataFrame, tables, cfg: ReportConfig) -> DataFrame:
     """Add plan attributes and the ``corp``, ``eligible`` and ``standard`` flags.
 
-    No access-code table is read, so an access code never makes a row eligible on
-    its own: eligible = corp and the plan is active.
+    A row is eligible if its plan is active and it is either corporate or the snapshot of an
+    active access code.
     """
     spread = F.col("row_id") if "row_id" in rows.columns else F.monotonically_increasing_id()
     rows = rows.withColumn("_pk", spread_null_key(F.col("plan_id"), spread))
@@ -89,7 +89,8 @@ def attribute_plans(rows: DataFrame, tables, cfg: ReportConfig) -> DataFrame:
     if "sub_status" not in out.columns:
         out = out.withColumn("sub_status", F.lit(None).cast("string"))
     corp = corp_flag(F.col("plan_type"), F.col("sub_status"), F.col("subscription_id"))
-    eligible = corp & F.coalesce(F.col("plan_active"), F.lit(False))
+    holds = corp | F.coalesce(F.col("code_active"), F.lit(False)) if "code_active" in out.columns else corp
+    eligible = holds & F.coalesce(F.col("plan_active"), F.lit(False))
     standard = (eligible & F.coalesce(F.col("contract_type").isin("direct", "coparticipation"), F.lit(False))
                 & F.coalesce(F.col("eligible_category") == "standard", F.lit(False)))
     return (out.withColumn("corp", corp).withColumn("eligible", eligible).withColumn("standard", standard))
@@ -111,8 +112,7 @@ def account_attribution(tables, cfg: ReportConfig | None = None) -> DataFrame:
     whether its user is a registered client, and the corporate-subscription flag."""
     cfg = cfg or ReportConfig()
     rows = attributed_ledger(tables, cfg)
-    profiles = tables["profiles"].select(F.col("_id").alias("_client")).distinct()
-    profiles = profiles.withColumn("is_client", F.lit(True))
+    profiles = tables["profiles"].select(F.col("_id").alias("_client"), F.lit(True).alias("is_client"))
     rows = rows.withColumn("_uk", spread_null_key(F.col("user_id"), F.col("row_id")))
     rows = rows.join(_dim(tables, "profiles", profiles, cfg), F.col("_uk") == F.col("_client"), "left")
     return rows.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ReportConfig
@@ -31,13 +31,17 @@ def active_contracts_at_month_end(contracts: DataFrame, cfg: ReportConfig | None
                        active.alias("active"))
 
 
+def pack_charge(charge_type: Column, contract_type: Column) -> Column:
+    """A charge for a pack of sessions ('session_pack', 'session-pack') on a direct or coparticipation contract."""
+    return charge_type.like("session_pack") & contract_type.isin("direct", "coparticipation")
+
+
 def pack_charges(charges: DataFrame, contracts: DataFrame, cfg: ReportConfig | None = None) -> DataFrame:
-    """Business charges of type exactly 'session_pack' on direct or coparticipation contracts."""
+    """Business charges for session packs on direct or coparticipation contracts."""
     cfg = cfg or ReportConfig()
-    kinds = contracts.where(c("contract_type").isin("direct", "coparticipation")).select(c("id").alias("contract_id"))
+    kinds = contracts.select(c("id").alias("contract_id"), "contract_type")
     kinds = broadcast_if_small(kinds, cfg.broadcast_max_rows, max_bytes=cfg.broadcast_max_bytes)
-    return (charges.where(c("charge_type") == "session_pack")
-            .join(kinds, "contract_id", "left_semi")
+    return (charges.join(kinds, "contract_id").where(pack_charge(c("charge_type"), c("contract_type")))
             .select("id", "contract_id", "value", local_date("charge_date", cfg.zone).alias("local_date")))
 
 

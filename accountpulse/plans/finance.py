@@ -3,24 +3,21 @@ compared with the platform's own record."""
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import ReportConfig
-from ..functions.timefns import date_in_window, local_date, month_label, month_start, utc_date
+from ..functions.timefns import local_date, month_label, month_start, utc_date
 from ..operators.broadcast import broadcast_if_small
 from ..operators.latest import latest_per_id
 from .attribution import attribute_companies
-from .ledger import CHARGE_PATH, FEE_PATH, SESSION_PATH
-from .measures import GROUP, VARIABLE_TERMS, monthly_rollup
+from .coverage import GROUP
+from .ledger import CHARGE_PATH, COMPONENT_PATH, FEE_PATH, SESSION_PATH
+from .measures import FEE_COMPONENTS, FIXED_TERMS, VARIABLE_TERMS, derived_money, monthly_rollup
 from .sessions import session_revenue
 
 c = F.col
 MONEY = "decimal(28,6)"
-FEE_COMPONENTS = ("eligible", "activation", "member", "session_member")
 CREDIT_MOVEMENTS = ("granted", "used", "expired")
 COMPARED = ("day", "status", "session_type", "company_id", "contract_id", "price", "charge_value", "b2b_paid_value")
 
@@ -32,37 +29,19 @@ def account_margin_monthly(tables, cfg: ReportConfig | None = None) -> DataFrame
     A (month, company) has a row if it has any session, charge or fee, whatever the amounts.
     """
     cfg = cfg or ReportConfig()
-    names = [*VARIABLE_TERMS, "core_metrics_gmv_b2b_fixed_saas", "sessions_sum_b2b_professional_compensation_value",
-             "_coparticipation_price"]
-    activity = monthly_rollup(tables, cfg, [SESSION_PATH, CHARGE_PATH, FEE_PATH], names)
-
-    fees = (tables["gmv_b2b_fixed"].where(date_in_window("base_month", cfg))
-            .groupBy("uuid", "base_month", "contract_id", "component").agg(F.max("amount").alias("amount"))
-            .withColumn("month", month_label("base_month")))
-    fees = (attribute_companies(fees, tables, cfg, ref_col=None).groupBy(*GROUP)
-            .agg(*(F.sum(F.when(c("component") == name, c("amount"))).alias(name) for name in FEE_COMPONENTS)))
-
-    out = activity.join(fees, list(GROUP), "full").na.fill(0, [*names, *FEE_COMPONENTS])
-
-    def total(*terms: str):
-        return reduce(add, map(c, terms)).cast(MONEY)
-
     prefix = "core_metrics_gmv_b2b_"
+    names = [*VARIABLE_TERMS, *FIXED_TERMS, "sessions_sum_b2b_professional_compensation_value", "_coparticipation_price"]
+    out = monthly_rollup(tables, cfg, [SESSION_PATH, CHARGE_PATH, FEE_PATH, COMPONENT_PATH], names)
+    money = derived_money(cfg, FIXED_TERMS)
     amounts = {
-        "fixed_saas": total(f"{prefix}fixed_saas"),
-        **{name: total(name) for name in FEE_COMPONENTS},
-        "fixed": total(f"{prefix}fixed_saas", *FEE_COMPONENTS),
-        "variable": total(*VARIABLE_TERMS),
-        "deductions_sessions": total(*(f"{prefix}{name}_sessions" for name in ("sponsored", "regular", "employee", "coparticipation")),
-                                     f"{prefix}variable_pack") * F.lit(-cfg.session_deduction_rate),
-        "transactions": total("_coparticipation_price", f"{prefix}employee_sessions") * F.lit(-cfg.transaction_rate),
-        "compensation": total("sessions_sum_b2b_professional_compensation_value"),
+        **{name.removeprefix(f"{prefix}fixed_"): c(name) for name in FIXED_TERMS},
+        "fixed": money[f"{prefix}fixed"], "variable": money[f"{prefix}variable"], "gross": money["core_metrics_gross_revenue_b2b"],
+        **{name: money[f"sessions_{name}"] for name in ("deductions_saas", "deductions_sessions", "transactions")},
+        "compensation": c("sessions_sum_b2b_professional_compensation_value"),
     }
-    out = (out.select(*GROUP, *(value.alias(name) for name, value in amounts.items()))
-           .withColumn("gross", c("fixed") + c("variable"))
-           .withColumn("deductions_saas", c("fixed") * F.lit(-cfg.fixed_deduction_rate))
-           .withColumn("margin", c("gross") + c("deductions_saas") + c("deductions_sessions") + c("transactions")
-                       - c("compensation")))
+    amounts["fixed_saas"] = amounts.pop("saas")
+    out = out.select(*GROUP, *(value.cast(MONEY).alias(name) for name, value in amounts.items())).withColumn(
+        "margin", c("gross") + c("deductions_saas") + c("deductions_sessions") + c("transactions") - c("compensation"))
     columns = ["fixed_saas", *FEE_COMPONENTS, "fixed", "variable", "gross", "deductions_saas", "deductions_sessions",
                "transactions", "compensation", "margin"]
     return (out.select(*GROUP, *(c(name).cast("double").alias(name) for name in columns))

@@ -17,11 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ReportConfig
 from ..functions.timefns import date_in_window, instant_in_window, local_date
+from ..operators.keyfilter import rows_with_key
 from ..sources.schemas import APP_SOURCES
 
 SESSION_PATH = "sessions"
@@ -34,6 +35,14 @@ FEE_PATH = "b2b_saas"
 # snapshots, employer portal, business charges and recognised monthly fees.
 LEDGER_PATHS = (SESSION_PATH, *APP_SOURCES, SNAPSHOT_PATH, PORTAL_PATH, CHARGE_PATH, FEE_PATH)
 
+# Facts that only the account report and its checks read: access-code snapshots, answers and
+# ratings of users, the other fixed fees, and payments of the recurring fee.
+CODE_PATH = "access_code"
+ANSWER_PATHS = ("rating", "typeform", "wellbeing")
+COMPONENT_PATH = "b2b_fixed"
+PAYMENT_PATH = "fee_payment"
+REPORT_PATHS = (*LEDGER_PATHS, CODE_PATH, *ANSWER_PATHS, COMPONENT_PATH, PAYMENT_PATH)
+
 # Detail columns of the wide ledger and their types; NULL on paths without them.
 DETAIL_COLUMNS = {
     "ts": "timestamp", "status": "string", "session_type": "string", "b2_type": "string",
@@ -41,9 +50,13 @@ DETAIL_COLUMNS = {
     "compensation": "decimal(18,6)", "content_id": "string", "subscope": "string", "items": "string",
     "interaction": "string", "professional_id": "string", "journey_started": "boolean",
     "sub_status": "string", "visitor": "string", "email": "string", "scope": "string", "role": "string",
-    "charge_type": "string", "amount": "decimal(18,6)",
+    "charge_type": "string", "amount": "decimal(18,6)", "component": "string", "code_active": "boolean",
 }
 
+# Keys that a path may lack, with their types.
+KEY_COLUMNS = {name: "string" for name in ("row_id", "user_id", "plan_id", "subscription_id", "validation_code", "action_id")}
+KEY_COLUMNS["company_ref"] = "long"
+
 LEDGER_COLUMNS = ("path", "date", "row_id", "user_id", "contract_id", "plan_id", "subscription_id",
                   "validation_code", "action_id", "company_ref")
 
@@ -88,20 +101,23 @@ def _sessions_branch(tables, cfg: ReportConfig) -> DataFrame:
     )
 
 
+def started_journey() -> Column:
+    """An app action that is itself the start of a journey."""
+    return F.coalesce((F.col("source") == "journey") & F.col("journey_start") & F.col("user_id").isNotNull()
+                      & F.col("action_id").isNotNull(), F.lit(False))
+
+
 def journey_start_keys(app: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Distinct (local date, user, action) of app actions that started a journey."""
-    return (app.where((F.col("source") == "journey") & (F.col("journey_start") == F.lit(True))
-                      & F.col("user_id").isNotNull() & F.col("action_id").isNotNull())
+    return (app.where(started_journey())
             .select(local_date("base_date", cfg.zone).alias("date"), "user_id", "action_id")
             .distinct())
 
 
 def _app_branch(tables, cfg: ReportConfig, sources: Iterable[str] | None, with_journey: bool) -> DataFrame:
-    app = tables["app_actions"]
-    a = app.where(instant_in_window("base_date", cfg))
-    if sources is not None:
-        a = a.where(F.col("source").isin(list(sources)))
-    a = a.select(
+    app = tables["app_actions"].where(instant_in_window("base_date", cfg))
+    rows = app if sources is None else app.where(F.col("source").isin(list(sources)))
+    rows = rows.select(
         F.col("source").alias("path"),
         local_date("base_date", cfg.zone).alias("date"),
         F.col("base_date").alias("ts"),
@@ -109,13 +125,13 @@ def _app_branch(tables, cfg: ReportConfig, sources: Iterable[str] | None, with_j
         "user_id", "contract_id", "plan_id", "subscription_id", "validation_code", "action_id",
         F.lit(None).cast("long").alias("company_ref"),
         "content_id", "subscope", "items", "interaction", "professional_id",
+        started_journey().alias("journey_started"),
     )
-    if with_journey:
-        keys = journey_start_keys(app.where(instant_in_window("base_date", cfg)), cfg)
-        keys = keys.withColumn("journey_started", F.lit(True))
-        a = (a.join(keys, ["date", "user_id", "action_id"], "left")
-             .withColumn("journey_started", F.coalesce("journey_started", F.lit(False))))
-    return a
+    if not with_journey:
+        return rows.drop("journey_started")
+    # Other rows under the key of a start, such as a corrected delivery of the same action.
+    others = rows_with_key(rows.where(~F.col("journey_started")), journey_start_keys(app, cfg), ["date", "user_id", "action_id"])
+    return rows.unionByName(others.withColumn("journey_started", F.lit(True)))
 
 
 def _snapshot_branch(tables, cfg: ReportConfig) -> DataFrame:
@@ -191,15 +207,40 @@ def _fee_branch(tables, cfg: ReportConfig) -> DataFrame:
     )
 
 
+def _code_branch(tables, cfg: ReportConfig) -> DataFrame:
+    return tables["daily_validation_code"].where(date_in_window("base_date", cfg)).select(
+        F.lit(CODE_PATH).alias("path"), F.col("base_date").alias("date"), F.col("code").alias("row_id"),
+        "contract_id", "plan_id", F.col("code").alias("validation_code"), F.col("active").alias("code_active"))
+
+
+def _answer_branch(tables, cfg: ReportConfig, kinds: Iterable[str]) -> DataFrame:
+    events = tables["platform_events"].where(instant_in_window("day", cfg) & F.col("event_type").isin(list(kinds)))
+    return events.select(
+        F.col("event_type").alias("path"), local_date("day", cfg.zone).alias("date"), F.col("event_id").alias("row_id"),
+        F.col("profile_id").alias("user_id"), "contract_id", "plan_id", "subscription_id", "validation_code")
+
+
+def _component_branch(tables, cfg: ReportConfig) -> DataFrame:
+    return tables["gmv_b2b_fixed"].where(date_in_window("base_month", cfg)).select(
+        F.lit(COMPONENT_PATH).alias("path"), F.col("base_month").alias("date"), F.col("uuid").alias("row_id"),
+        "contract_id", "component", "amount")
+
+
+def _payment_branch(tables, cfg: ReportConfig) -> DataFrame:
+    return tables["saas_fee_payments"].where(date_in_window("base_payment_date", cfg)).select(
+        F.lit(PAYMENT_PATH).alias("path"), F.col("base_payment_date").alias("date"), "contract_id")
+
+
 def wide_ledger(tables, cfg: ReportConfig, paths: Iterable[str] = LEDGER_PATHS,
                 with_journey: bool = False) -> DataFrame:
     """The ledger with detail columns, restricted to ``paths``.
 
-    ``with_journey`` adds ``journey_started`` to app-action rows: whether a
-    journey-start action has the same local date, user and action id.
+    ``with_journey`` adds ``journey_started`` to app-action rows. A row that is no start
+    itself but has the local date, user and action id of one appears a second time, as
+    started, so such a ledger is for distinct counts only.
     """
     paths = list(paths)
-    unknown = set(paths) - set(LEDGER_PATHS)
+    unknown = set(paths) - set(REPORT_PATHS)
     if unknown:
         raise ValueError(f"unknown ledger paths: {sorted(unknown)}")
     branches = []
@@ -217,10 +258,15 @@ def wide_ledger(tables, cfg: ReportConfig, paths: Iterable[str] = LEDGER_PATHS,
         branches.append(_charge_branch(tables, cfg))
     if FEE_PATH in paths:
         branches.append(_fee_branch(tables, cfg))
+    answers = [p for p in paths if p in ANSWER_PATHS]
+    if answers:
+        branches.append(_answer_branch(tables, cfg, answers))
+    branches += [branch(tables, cfg) for path, branch in ((CODE_PATH, _code_branch), (COMPONENT_PATH, _component_branch),
+                                                          (PAYMENT_PATH, _payment_branch)) if path in paths]
     out = branches[0]
     for b in branches[1:]:
         out = out.unionByName(b, allowMissingColumns=True)
-    for name, typ in DETAIL_COLUMNS.items():
+    for name, typ in {**KEY_COLUMNS, **DETAIL_COLUMNS}.items():
         if name not in out.columns:
             out = out.withColumn(name, F.lit(None).cast(typ))
     return out

@@ -11,6 +11,8 @@ through the same two-level rollup (``operators.rollup``).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +23,12 @@ from ..operators.broadcast import is_small
 from ..operators.rollup import DistinctCount, Entity, Membership, OnceSum, distinct_rollup
 from ..sources.schemas import APP_SOURCES
 from .attribution import attributed_ledger
-from .ledger import CHARGE_PATH, FEE_PATH, LEDGER_PATHS, PORTAL_PATH, SESSION_PATH, SNAPSHOT_PATH
+from .contracts import pack_charge
+from .coverage import GROUP, SOURCES, source_counts
+from .ledger import (ANSWER_PATHS, CHARGE_PATH, COMPONENT_PATH, FEE_PATH, PORTAL_PATH, REPORT_PATHS, SESSION_PATH,
+                     SNAPSHOT_PATH)
+from .portal import is_external
 
-GROUP = ("month", "company_id", "company_name")
 c = F.col
 
 # Session types as stored for each kind of corporate session.
@@ -36,6 +41,9 @@ SESSION_TYPES = {
     "partnership": "Partnership",
 }
 
+# Fixed fees besides the recurring one.
+FEE_COMPONENTS = ("eligible", "activation", "member", "session_member")
+
 # Employer-portal scopes with their own visitor count.
 PORTAL_SCOPES = {
     "insights": "insights",
@@ -68,11 +76,6 @@ def mood_entry() -> Column:
     return (c("path") == "mood_tracker") & c("user_id").isNotNull()
 
 
-def external(cfg: ReportConfig) -> Column:
-    """Not vendor staff: the lower-cased email lacks the staff pattern (a NULL email is external)."""
-    return ~F.coalesce(F.lower(c("email")).contains(cfg.staff_pattern.lower()), F.lit(False))
-
-
 def active_at_month_end(cfg: ReportConfig) -> Column:
     """The row's contract runs on the last day of the row's month (local dates; unknown is false)."""
     last = F.last_day(c("date"))
@@ -81,9 +84,9 @@ def active_at_month_end(cfg: ReportConfig) -> Column:
     return F.coalesce(start_ok & end_ok, F.lit(False))
 
 
-def pack_charge() -> Column:
-    """A session-pack charge (type exactly 'session_pack') of a direct or coparticipation contract."""
-    return (c("charge_type") == "session_pack") & c("contract_type").isin("direct", "coparticipation")
+def answered() -> Column:
+    """A user's rating, form or wellbeing answer."""
+    return c("path").isin(*ANSWER_PATHS) & c("user_id").isNotNull()
 
 
 def _when_path(path_test: Column, value: Column) -> Column:
@@ -104,7 +107,7 @@ def entities() -> dict[str, Entity]:
         "visitor": Entity("visitor", _when_path(c("path") == PORTAL_PATH, c("visitor"))),
         "portal_action": Entity("portal_action", _when_path(c("path") == PORTAL_PATH, c("action_id"))),
         "charge": Entity("charge", _when_path(c("path") == CHARGE_PATH, c("row_id"))),
-        "fee": Entity("fee", _when_path(c("path") == FEE_PATH, c("row_id"))),
+        "fee": Entity("fee", _when_path(c("path").isin(FEE_PATH, COMPONENT_PATH), F.concat("path", F.lit(":"), "row_id"))),
     }
 
 
@@ -112,8 +115,8 @@ def measures(cfg: ReportConfig) -> dict[str, DistinctCount | OnceSum]:
     """Every base measure of the report, by output name."""
     p = paid(cfg)
     corp = c("corp")
-    engaged = corp & (p | mood_entry() | played() | F.coalesce(c("journey_started"), F.lit(False)) | chatted())
-    ext = external(cfg)
+    engaged = corp & (p | mood_entry() | played() | F.coalesce(c("journey_started"), F.lit(False)) | chatted() | answered())
+    ext = is_external(c("email"), cfg.staff_pattern)
     m: list[DistinctCount | OnceSum] = [
         DistinctCount("validation_code_qty_b2b_eligible", "code", c("eligible")),
         DistinctCount("clients_qty_b2b_users", "user", corp, needs_member=True),
@@ -151,8 +154,9 @@ def measures(cfg: ReportConfig) -> dict[str, DistinctCount | OnceSum]:
                 p & (c("session_type") == SESSION_TYPES["partnership"])),
         OnceSum("core_metrics_gmv_b2b_lives", "charge", c("amount"), c("charge_type") == "live"),
         OnceSum("core_metrics_gmv_b2b_other", "charge", c("amount"), c("charge_type") == "other"),
-        OnceSum("core_metrics_gmv_b2b_variable_pack", "charge", c("amount"), pack_charge()),
-        OnceSum("core_metrics_gmv_b2b_fixed_saas", "fee", c("amount"), active_at_month_end(cfg)),
+        OnceSum("core_metrics_gmv_b2b_variable_pack", "charge", c("amount"), pack_charge(c("charge_type"), c("contract_type"))),
+        OnceSum("core_metrics_gmv_b2b_fixed_saas", "fee", c("amount"), (c("path") == FEE_PATH) & active_at_month_end(cfg)),
+        *(OnceSum(f"core_metrics_gmv_b2b_fixed_{name}", "fee", c("amount"), c("component") == name) for name in FEE_COMPONENTS),
         OnceSum("sessions_sum_b2b_professional_compensation_value", "event", c("compensation"),
                 p & (c("b2_type") == "B2B")),
         OnceSum("_coparticipation_price", "event", c("price"),
@@ -170,6 +174,8 @@ VARIABLE_TERMS = (
     "core_metrics_gmv_b2b_lives", "core_metrics_gmv_b2b_other", "core_metrics_gmv_b2b_variable_pack",
 )
 
+FIXED_TERMS = ("core_metrics_gmv_b2b_fixed_saas", *(f"core_metrics_gmv_b2b_fixed_{name}" for name in FEE_COMPONENTS))
+
 # The report's columns in order: keys, then counts and money as the business reads them.
 REPORT_COLUMNS = (
     "core_metrics_base_month", "company_id", "company_name",
@@ -271,13 +277,19 @@ PORTAL_USAGE = ("zm_actions_qty_users", "zm_actions_qty_company", *[f"zm_actions
 
 def portal_usage_monthly(tables, cfg: ReportConfig | None = None) -> DataFrame:
     """Distinct external employer-portal visitors per month and company, by scope and admin role,
-    and all portal actions (staff included)."""
+    and all portal actions (staff included).
+
+    ``zm_actions_qty_company`` is 1 if the company shows any sign of life of its own in the
+    month: an external visitor, or a row of any other fact.
+    """
     cfg = cfg or ReportConfig()
-    out = monthly_rollup(tables, cfg, [PORTAL_PATH], [m for m in PORTAL_USAGE if m != "zm_actions_qty_company"])
-    # The company counts once in every month it appears: in the full report its other
-    # activity has no email and is therefore external.
-    out = out.withColumn("zm_actions_qty_company", F.lit(1).cast("long"))
-    return out.select(*GROUP, *PORTAL_USAGE)
+    out = monthly_rollup(tables, cfg, [PORTAL_PATH], PORTAL_USAGE)
+    others = source_counts(tables, cfg, [name for name in SOURCES if name not in ("portal_actions", "platform_events",
+                                                                                "daily_validation_code", "gmv_b2b_fixed")])
+    others = others.select(*GROUP, F.lit(1).cast("long").alias("_other")).distinct()
+    alive = F.greatest("zm_actions_qty_company", F.coalesce("_other", F.lit(0)))
+    return (out.join(others, list(GROUP), "left").withColumn("zm_actions_qty_company", alive)
+            .select(*GROUP, *PORTAL_USAGE))
 
 
 def _variable_total(df_cols) -> Column:
@@ -303,9 +315,9 @@ def fixed_revenue_monthly(tables, cfg: ReportConfig | None = None) -> DataFrame:
     return out.select(*GROUP, fixed.alias("core_metrics_gmv_b2b_fixed_saas"), fixed.alias("core_metrics_gmv_b2b_fixed"))
 
 
-def _derived(cfg: ReportConfig) -> dict[str, Column]:
+def derived_money(cfg: ReportConfig, fixed_terms: Sequence[str]) -> dict[str, Column]:
     """Report measures computed from the base sums (decimals, converted to double last)."""
-    fixed = c("core_metrics_gmv_b2b_fixed_saas").cast("decimal(28,6)")
+    fixed = reduce(add, map(c, fixed_terms)).cast("decimal(28,6)")
     variable = _variable_total(None).cast("decimal(28,6)")
     session_base = (c("core_metrics_gmv_b2b_sponsored_sessions") + c("core_metrics_gmv_b2b_regular_sessions")
                     + c("core_metrics_gmv_b2b_employee_sessions")
@@ -334,7 +346,7 @@ def gross_revenue_and_costs(tables, cfg: ReportConfig | None = None) -> DataFram
     names = [*VARIABLE_TERMS, "core_metrics_gmv_b2b_fixed_saas", "sessions_sum_b2b_professional_compensation_value",
              "_coparticipation_price"]
     out = monthly_rollup(tables, cfg, [SESSION_PATH, CHARGE_PATH, FEE_PATH], names)
-    d = _derived(cfg)
+    d = derived_money(cfg, FIXED_TERMS[:1])
     d["sessions_sum_b2b_professional_compensation_value"] = c("sessions_sum_b2b_professional_compensation_value")
     return out.select(*GROUP, *[_as_double(d[n]).alias(n) for n in GROSS])
 
@@ -343,32 +355,38 @@ def monthly_account_report(tables, cfg: ReportConfig | None = None) -> DataFrame
     """All report measures per (month, company) of the window, from every fact path.
 
     One rollup over the whole attributed ledger: every (month, company) with any
-    kept activity has a row, and every measure is 0 where nothing matches.
+    kept activity, fee or payment has a row, and every measure is 0 where nothing matches.
     """
     cfg = cfg or ReportConfig()
     catalog = measures(cfg)
-    out = monthly_rollup(tables, cfg, LEDGER_PATHS, list(catalog))
-    d = _derived(cfg)
-    zero = F.lit(0).cast("double")
-    cols = {
-        "core_metrics_base_month": c("month"),
-        "company_id": c("company_id"),
-        "company_name": c("company_name"),
-        "core_metrics_gmv_b2b_fixed_eligible": zero,
-        "core_metrics_gmv_b2b_fixed_activation": zero,
-    }
-    for name, m in catalog.items():
-        if name.startswith("_"):
-            continue
-        cols[name] = c(name) if isinstance(m, DistinctCount) else _as_double(c(name))
-    for name, expr in d.items():
-        cols[name] = _as_double(expr)
+    out = monthly_rollup(tables, cfg, REPORT_PATHS, list(catalog))
+    cols = {"core_metrics_base_month": c("month"), "company_id": c("company_id"), "company_name": c("company_name")}
+    cols |= {name: c(name) if isinstance(m, DistinctCount) else _as_double(c(name)) for name, m in catalog.items()}
+    cols |= {name: _as_double(value) for name, value in derived_money(cfg, FIXED_TERMS).items()}
     return out.select(*[cols[n].alias(n) for n in REPORT_COLUMNS])
 
 
+def newest_months(tables, cfg: ReportConfig) -> int:
+    """How many of the window's newest months hold at least ``cfg.limit`` rows of the report.
+
+    Companies are counted for the newest month, then the newest two, four and so on, so a
+    large extract is read for its last month only.
+    """
+    months = 1
+    while months < cfg.months:
+        found = source_counts(tables, cfg.with_(months=months), SOURCES).select("month", "company_id").distinct()
+        if found.limit(cfg.limit).count() == cfg.limit:
+            break
+        months *= 2
+    return min(months, cfg.months)
+
+
 def monthly_account_report_top(tables, cfg: ReportConfig | None = None) -> DataFrame:
-    """The newest ``cfg.limit`` rows of the report: month descending, then company id and name."""
+    """The newest ``cfg.limit`` rows of the report: month descending, then company id and name.
+
+    Only the months that these rows belong to are read and computed.
+    """
     cfg = cfg or ReportConfig()
-    rep = monthly_account_report(tables, cfg)
+    rep = monthly_account_report(tables, cfg.with_(months=newest_months(tables, cfg)))
     return rep.orderBy(F.desc("core_metrics_base_month"), F.asc_nulls_last("company_id"),
                        F.asc_nulls_last("company_name")).limit(cfg.limit)

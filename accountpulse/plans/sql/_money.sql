@@ -9,7 +9,7 @@ money AS (
            max(CASE WHEN paid AND session_type = 'Partnership' THEN price END) AS partnership,
            max(CASE WHEN path = 'business_charge' AND charge_type = 'live' THEN amount END) AS lives,
            max(CASE WHEN path = 'business_charge' AND charge_type = 'other' THEN amount END) AS other,
-           max(CASE WHEN path = 'business_charge' AND charge_type = 'session_pack'
+           max(CASE WHEN path = 'business_charge' AND charge_type LIKE 'session_pack'
                     AND contract_type IN ('direct', 'coparticipation') THEN amount END) AS pack,
            max(CASE WHEN path = 'b2b_saas'
                     AND CAST(timezone('America/Sao_Paulo', contract_start) AS DATE) <= last_day(date)

@@ -16,6 +16,6 @@ k AS (
     WHERE source = 'content' AND user_id IS NOT NULL AND content_id IS NOT NULL
       AND base_date < TIMESTAMPTZ '2026-12-15 03:00:00+00'
     GROUP BY ALL)
-SELECT coalesce(s.base_month, k.base_month) AS base_month, coalesce(s.user_id, k.user_id) AS user_id,
-       s.session_contract_id, s.subscription_id, s.paid_sessions, k.content_contract_id, k.contents
+SELECT s.base_month, s.user_id, s.session_contract_id, s.subscription_id, s.paid_sessions,
+       k.base_month AS content_month, k.user_id AS content_user_id, k.content_contract_id, k.contents
 FROM s FULL JOIN k ON s.base_month = k.base_month AND s.user_id = k.user_id

@@ -44,7 +44,7 @@ counts AS (
                AS validation_code_qty_b2b_eligible_users_corporate_standard,
            count(DISTINCT CASE WHEN paid AND standard THEN row_id END)
                AS sessions_qty_sessions_by_corporate_standard_users
-    FROM rows GROUP BY month, company_id, company_name
+    FROM all_rows GROUP BY month, company_id, company_name
 ),
 money_total AS (
     SELECT month, company_id, company_name,
@@ -54,15 +54,25 @@ money_total AS (
            sum(compensation) AS compensation, sum(copart_price) AS copart_price
     FROM sums GROUP BY month, company_id, company_name
 ),
+component AS (
+    SELECT month, company_id, company_name, CAST(sum(amount) AS DECIMAL(28,6)) AS other_fixed,
+           CAST(sum(amount) FILTER (component = 'eligible') AS DECIMAL(28,6)) AS eligible_fee,
+           CAST(sum(amount) FILTER (component = 'activation') AS DECIMAL(28,6)) AS activation_fee
+    FROM (SELECT DISTINCT month, company_id, company_name, row_id, component, amount FROM all_rows
+          WHERE component IN ('eligible', 'activation', 'member', 'session_member'))
+    GROUP BY month, company_id, company_name
+),
 joined AS (
     SELECT c.*, coalesce(m.sponsored, 0) AS sponsored, coalesce(m.regular, 0) AS regular,
            coalesce(m.employee, 0) AS employee, coalesce(m.copart, 0) AS copart,
            coalesce(m.distribution, 0) AS distribution, coalesce(m.partnership, 0) AS partnership,
            coalesce(m.lives, 0) AS lives, coalesce(m.other, 0) AS other, coalesce(m.pack, 0) AS pack,
            coalesce(m.fixed_saas, 0) AS fixed_saas, coalesce(m.compensation, 0) AS compensation,
-           coalesce(m.copart_price, 0) AS copart_price
+           coalesce(m.copart_price, 0) AS copart_price, coalesce(f.eligible_fee, 0) AS eligible_fee,
+           coalesce(f.activation_fee, 0) AS activation_fee, coalesce(m.fixed_saas, 0) + coalesce(f.other_fixed, 0) AS fixed
     FROM counts c LEFT JOIN money_total m
       ON c.month = m.month AND c.company_id = m.company_id AND c.company_name = m.company_name
+    LEFT JOIN component f ON c.month = f.month AND c.company_id = f.company_id AND c.company_name = f.company_name
 )
 SELECT month AS core_metrics_base_month, company_id, company_name,
        validation_code_qty_b2b_eligible, clients_qty_b2b_users, clients_qty_b2b_session_users,
@@ -74,7 +84,7 @@ SELECT month AS core_metrics_base_month, company_id, company_name,
        zm_actions_qty_company, zm_actions_qty_insights_users, zm_actions_qty_atlas_users, zm_actions_qty_ibc_users,
        zm_actions_qty_sessions_users, zm_actions_qty_employee_management_users, zm_actions_qty_admin_users,
        zm_actions_qty_actions,
-       CAST(fixed_saas + sponsored + regular + employee + copart + distribution + partnership + lives + other + pack
+       CAST(fixed + sponsored + regular + employee + copart + distribution + partnership + lives + other + pack
             AS DOUBLE) AS core_metrics_gross_revenue_b2b,
        CAST(sponsored + regular + employee + copart + distribution + partnership + lives + other + pack AS DOUBLE)
            AS core_metrics_gmv_b2b_variable,
@@ -87,12 +97,12 @@ SELECT month AS core_metrics_base_month, company_id, company_name,
        CAST(lives AS DOUBLE) AS core_metrics_gmv_b2b_lives,
        CAST(other AS DOUBLE) AS core_metrics_gmv_b2b_other,
        CAST(pack AS DOUBLE) AS core_metrics_gmv_b2b_variable_pack,
-       CAST(fixed_saas AS DOUBLE) AS core_metrics_gmv_b2b_fixed,
+       CAST(fixed AS DOUBLE) AS core_metrics_gmv_b2b_fixed,
        CAST(fixed_saas AS DOUBLE) AS core_metrics_gmv_b2b_fixed_saas,
-       CAST(0 AS DOUBLE) AS core_metrics_gmv_b2b_fixed_eligible,
-       CAST(0 AS DOUBLE) AS core_metrics_gmv_b2b_fixed_activation,
+       CAST(eligible_fee AS DOUBLE) AS core_metrics_gmv_b2b_fixed_eligible,
+       CAST(activation_fee AS DOUBLE) AS core_metrics_gmv_b2b_fixed_activation,
        CAST(compensation AS DOUBLE) AS sessions_sum_b2b_professional_compensation_value,
-       CAST(CAST(fixed_saas AS DECIMAL(28,6)) * -0.0655 AS DOUBLE) AS sessions_deductions_saas,
+       CAST(CAST(fixed AS DECIMAL(28,6)) * -0.0655 AS DOUBLE) AS sessions_deductions_saas,
        CAST(CAST(sponsored + regular + employee + copart + pack AS DECIMAL(28,6)) * -0.1125 AS DOUBLE)
            AS sessions_deductions_sessions,
        CAST(CAST(copart_price + employee AS DECIMAL(28,6)) * -0.0205 AS DOUBLE) AS sessions_transactions,

@@ -1,8 +1,9 @@
 -- uses: _ledger
 -- Distinct external portal visitors per month and kept company, by scope and admin role; all actions.
+alive AS (SELECT DISTINCT month, company_id FROM all_rows WHERE external AND (extra IS NULL OR path = 'fee_payment'))
 SELECT month, company_id, company_name,
        count(DISTINCT CASE WHEN external THEN visitor END) AS zm_actions_qty_users,
-       CAST(1 AS BIGINT) AS zm_actions_qty_company,
+       CAST(any_value((month, company_id) IN (FROM alive)) AS BIGINT) AS zm_actions_qty_company,
        count(DISTINCT CASE WHEN external AND scope = 'insights' THEN visitor END) AS zm_actions_qty_insights_users,
        count(DISTINCT CASE WHEN external AND scope = 'atlas' THEN visitor END) AS zm_actions_qty_atlas_users,
        count(DISTINCT CASE WHEN external AND scope = 'ibc' THEN visitor END) AS zm_actions_qty_ibc_users,

@@ -45,6 +45,15 @@ SCHEMAS: dict[str, StructType] = {
                               ("user_pseudo_id", S), ("email", S), ("scope", S), ("role", S)),
     "business_charges": _schema(("id", L), ("company_id", L), ("contract_id", S), ("charge_date", TS),
                                 ("charge_type", S), ("value", MONEY)),
+    "gmv_b2b_fixed": _schema(("uuid", S), ("base_month", D), ("contract_id", S), ("plan_id", S), ("component", S),
+                             ("amount", MONEY)),
+    "platform_events": _schema(("event_id", S), ("event_type", S), ("day", TS), ("status", S), ("session_type", S),
+                               ("company_id", S), ("contract_id", S), ("price", MONEY), ("charge_value", MONEY),
+                               ("b2b_paid_value", MONEY), ("profile_id", S), ("plan_id", S), ("subscription_id", S),
+                               ("validation_code", S), ("score", L)),
+    "subscription_credit_transaction": _schema(("id", S), ("created_at", TS), ("transaction_type", S), ("value", L),
+                                               ("subscription_id", S), ("plan_id", S), ("profile_id", S)),
+    "daily_validation_code": _schema(("code", S), ("base_date", D), ("active", B), ("contract_id", S), ("plan_id", S)),
 }
 
 # Columns that identify a row (or its business key) in each table.

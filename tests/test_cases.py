@@ -166,8 +166,7 @@ def test_fanout_safe_sum_empty_group_is_zero(spark):
 
 def test_client_monthly_facts_pairs_groups_on_month_and_user(spark):
     """A user with two session groups and two content groups in a month gets all four pairings;
-    repeated rows count once; a month with only contents keeps the user and leaves session
-    columns NULL; sessions after today or not exactly 'paid' do not count."""
+    repeated rows count once; a month with only contents leaves all session columns NULL; sessions after today or not exactly 'paid' do not count."""
     from accountpulse.plans.sessions import client_monthly_facts
 
     def act(aid, user, day, contract, sub, content):
@@ -202,11 +201,11 @@ def test_client_monthly_facts_pairs_groups_on_month_and_user(spark):
     got = [tuple(r) for r in client_monthly_facts(t["sessions"], t["app_actions"], cfg).collect()]
     feb, jan = dt.date(2024, 2, 1), dt.date(2024, 1, 1)
     assert sorted(got, key=repr) == sorted([
-        (feb, "u1", "k1", "s1", 2, "k1", 2),
-        (feb, "u1", "k1", "s1", 2, None, 1),
-        (feb, "u1", "k2", None, 1, "k1", 2),
-        (feb, "u1", "k2", None, 1, None, 1),
-        (jan, "u2", None, None, None, "k9", 1),
+        (feb, "u1", "k1", "s1", 2, feb, "u1", "k1", 2),
+        (feb, "u1", "k1", "s1", 2, feb, "u1", None, 1),
+        (feb, "u1", "k2", None, 1, feb, "u1", "k1", 2),
+        (feb, "u1", "k2", None, 1, feb, "u1", None, 1),
+        (None, None, None, None, None, jan, "u2", "k9", 1),
     ], key=repr)
 
 
