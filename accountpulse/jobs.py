@@ -307,6 +307,12 @@ def incremental_sessions_upsert(spark: SparkSession, folder: str, n_batches: int
     return out.select("event_id", "status", "_synced_at")
 
 
+def account_activity_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    from .plans import refresh
+    from .sources.ingest import work_dir
+    return refresh.account_activity_refresh(_t(spark, folder), out_dir or work_dir(spark, "account-activity"), CFG)
+
+
 def incremental_app_actions_append(spark: SparkSession, folder: str, n_batches: int = 4,
                                 out_dir: str | None = None) -> DataFrame:
     from .sources import incremental, ingest

@@ -69,7 +69,7 @@ def _part_path(target: str, batch: int, part: str) -> str:
     return os.path.join(target, f"v={batch}", f"{PART}={part}")
 
 
-def _read_parts(spark: SparkSession, target: str, schema: StructType, versions: dict[str, int],
+def read_parts(spark: SparkSession, target: str, schema: StructType, versions: dict[str, int],
                 parts: Iterable[str] | None = None) -> DataFrame:
     """The stored rows of ``parts`` (all partitions when None), each from its current version."""
     chosen = sorted(versions) if parts is None else sorted(set(parts) & set(versions))
@@ -110,6 +110,40 @@ def _batches(source: DataFrame, bounds: Sequence[dt.datetime], start: dt.datetim
         last = upper
 
 
+def merge_parts(spark: SparkSession, incoming: DataFrame, target: str, key: str, n: int, versions: dict[str, int],
+                order: str = "_synced_at", part: Column | None = None, moving: bool = True) -> tuple[list[str], dict[str, int]]:
+    """Merge a batch into the table stored in ``target``, as batch ``n``; returns the partitions it
+    reached and the new versions.
+
+    Only reached partitions are rewritten: those of the batch's rows and, if rows with a key
+    can be ``moving`` between partitions, those that already hold one of its keys. To find
+    these, the key column of the whole table is read.
+    """
+    cols, schema = incoming.columns, incoming.schema
+    part = F.lit("all") if part is None else F.coalesce(part.cast("string"), F.lit("none"))
+    incoming = incoming.select(*cols, part.alias(PART), F.lit(1).alias("_new"))
+    reached = incoming.select(PART)
+    if moving:
+        stored_all = read_parts(spark, target, schema, versions).select(*cols, part.alias(PART))
+        reached = reached.union(stored_all.select(key, PART).join(incoming.select(key).distinct(), key, "left_semi").select(PART))
+    # A set of partition values, not of rows.
+    touched = sorted(r[0] for r in reached.distinct().collect())
+    stored = read_parts(spark, target, schema, versions, touched).select(*cols, F.lit(0).alias("_new"))
+    merged = (stored.unionByName(incoming.drop(PART))
+              .groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(c(order), c("_new"))).alias("_row"))
+              .select("_row.*").withColumn(PART, part))
+    return touched, write_parts(spark, merged, schema, target, n, versions, touched)
+
+
+def write_parts(spark: SparkSession, rows: DataFrame, schema: StructType, target: str, n: int, versions: dict[str, int],
+                touched: Iterable[str]) -> dict[str, int]:
+    """Write ``rows`` as version ``n`` of the ``touched`` partitions and return the new versions."""
+    folder = os.path.join(target, f"v={n}")
+    rows.write.mode("overwrite").partitionBy(PART).parquet(folder)
+    kept = {p: v for p, v in versions.items() if p not in set(touched)}
+    return kept | {p: n for p in _written_parts(spark, folder, schema)}
+
+
 def upsert_by_key(spark: SparkSession, source: DataFrame, target: str, key: str, bounds: Sequence[dt.datetime],
                   order: str = "_synced_at", after_batch: Callable[[int], None] | None = None,
                   part: Column | None = None) -> DataFrame:
@@ -123,34 +157,16 @@ def upsert_by_key(spark: SparkSession, source: DataFrame, target: str, key: str,
     into ``v=<n>/_part=<value>``, then commits a marker naming them. The current table
     is, per partition, the newest committed version.
     """
-    cols = source.columns
-    schema = source.schema
-    part = F.lit("all") if part is None else F.coalesce(part.cast("string"), F.lit("none"))
     progress = read_progress(spark, target)
     n, last = progress if progress else (0, None)
     versions = current_versions(spark, target)
     for upper, batch in _batches(source.where(c(key).isNotNull()), bounds, last, order):
-        incoming = batch.select(*cols, part.alias(PART), F.lit(1).alias("_new"))
-        stored_all = _read_parts(spark, target, schema, versions).select(*cols, part.alias(PART))
-        # Partitions reached by the batch: its own, and those holding one of its keys. Both are
-        # sets of partition values (bounded by the number of partitions), not rows.
-        moved = stored_all.select(key, PART).join(incoming.select(key).distinct(), key, "left_semi")
-        touched = sorted({r[0] for r in incoming.select(PART).union(moved.select(PART)).distinct().collect()})
-        stored = (_read_parts(spark, target, schema, versions, touched)
-                  .select(*cols, F.lit(0).alias("_new")))
-        rows = stored.unionByName(incoming.drop(PART))
-        merged = (rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(c(order), c("_new"))).alias("_row"))
-                  .select("_row.*").withColumn(PART, part))
         n += 1
-        folder = os.path.join(target, f"v={n}")
-        merged.write.mode("overwrite").partitionBy(PART).parquet(folder)
-        for p in touched:
-            versions.pop(p, None)
-        versions.update({p: n for p in _written_parts(spark, folder, schema)})
+        _, versions = merge_parts(spark, batch, target, key, n, versions, order, part)
         write_progress(spark, target, n, upper, versions)
         if after_batch:
             after_batch(n)
-    return _read_parts(spark, target, schema, versions)
+    return read_parts(spark, target, source.schema, versions)
 
 
 def append_new_keys(spark: SparkSession, source: DataFrame, target: str, key: str, bounds: Sequence[dt.datetime],
