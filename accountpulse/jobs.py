@@ -212,8 +212,25 @@ def session_event_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return finance.session_event_reconciliation(t["sessions"], t["platform_events"])
 
 
+def recurring_fee_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return finance.recurring_fee_audit(t["saas_fee_payments"], t["saas_monthly_fees"], t["contracts"], CFG)
+
+
+def sessions_without_entitlement(spark: SparkSession, folder: str) -> DataFrame:
+    return finance.sessions_without_entitlement(_t(spark, folder), CFG)
+
+
 # ---- product usage
 
+def wellbeing_change_after_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.wellbeing_change_after_sessions(_t(spark, folder), CFG)
+
+
+def portal_visitor_identities(spark: SparkSession, folder: str) -> DataFrame:
+    return portal.portal_visitor_identities(_t(spark, folder)["portal_actions"], CFG)
+
+
 def user_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return product.user_retention_cohorts(t["app_actions"], t["sessions"], CFG)

@@ -12,6 +12,13 @@ from ..operators.broadcast import broadcast_if_small
 c = F.col
 
 
+def in_force(day: Column, cfg: ReportConfig) -> Column:
+    """Whether the row's contract runs on a local date: started by then, and not yet ended."""
+    started = local_date("contract_start", cfg.zone) <= day
+    going_on = c("contract_end").isNull() | (local_date("contract_end", cfg.zone) > day)
+    return F.coalesce(started & going_on, F.lit(False))
+
+
 def active_contracts_at_month_end(contracts: DataFrame, cfg: ReportConfig | None = None) -> DataFrame:
     """Per month of the window and contract: is the contract running on the month's last day?
 
@@ -23,12 +30,8 @@ def active_contracts_at_month_end(contracts: DataFrame, cfg: ReportConfig | None
     months = F.array(*[F.lit(m) for m in window_months(cfg)])
     rows = contracts.select(c("id").alias("contract_id"), "company_id", "contract_start", "contract_end",
                             F.explode(months).alias("_month"))
-    last = F.last_day("_month")
-    active = F.coalesce((local_date("contract_start", cfg.zone) <= last)
-                        & (c("contract_end").isNull() | (local_date("contract_end", cfg.zone) > last)),
-                        F.lit(False))
     return rows.select(F.date_format("_month", "yyyy-MM").alias("month"), "contract_id", "company_id",
-                       active.alias("active"))
+                       in_force(F.last_day("_month"), cfg).alias("active"))
 
 
 def pack_charge(charge_type: Column, contract_type: Column) -> Column:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ReportConfig
-from ..functions.timefns import local_date, month_label
+from ..functions.timefns import before_local_today, local_date, month_label
 from ..operators.broadcast import broadcast_if_small
 from ..sources.schemas import APP_SOURCES
-from .attribution import attributed_ledger
+from .attribution import attribute_companies, attributed_ledger
 from .coverage import GROUP
-from .ledger import ANSWER_PATHS, CODE_PATH, SESSION_PATH, SNAPSHOT_PATH
+from .finance import latest_paid_sessions
+from .ledger import ANSWER_PATHS, CODE_PATH, SESSION_PATH, SNAPSHOT_PATH, session_users
 from .measures import chatted, mood_entry, paid, played
 
 c = F.col
@@ -77,3 +78,30 @@ def access_code_activation_monthly(tables, cfg: ReportConfig | None = None) -> D
               .agg(F.count_if(known & c("eligible")).alias("eligible_codes"), F.count_if(known & c("standard")).alias("standard_codes"),
                    F.count_if(used).alias("activated_codes")))
     return counts.withColumn("activation_rate", F.try_divide("activated_codes", "eligible_codes"))
+
+
+def wellbeing_change_after_sessions(tables, cfg: ReportConfig | None = None) -> DataFrame:
+    """How employees' wellbeing scores changed from before their first paid session to after it, per company.
+
+    A user belongs to the company of the first session. Compared are the last answer before
+    it and the last of all later ones; answers given at the same time count as their mean.
+    """
+    cfg = cfg or ReportConfig()
+    paid_sessions = latest_paid_sessions(tables, cfg, "profileId")
+    first = F.min(F.struct("day", "event_id", "contract_id", "company_ref")).alias("first")
+    starts = (session_users(paid_sessions, tables["session_taxonomy"], cfg).where("user_id IS NOT NULL")
+              .groupBy("user_id").agg(first).select("user_id", "first.*"))
+    starts = attribute_companies(starts, tables, cfg).select("user_id", "company_id", "company_name", c("day").alias("start"))
+    answers = (tables["platform_events"]
+               .where((c("event_type") == "wellbeing") & c("profile_id").isNotNull() & c("score").isNotNull() & before_local_today("day", cfg))
+               .groupBy(c("profile_id").alias("user_id"), "day").agg(F.avg("score").alias("score")))
+    last = {name: F.max_by(F.when(test, c("score")), F.when(test, c("day"))).alias(name)
+            for name, test in (("before", c("day") < c("start")), ("after", c("day") > c("start")))}
+    users = starts.join(answers, "user_id", "left").groupBy("user_id", "company_id", "company_name").agg(*last.values())
+    measured = c("before").isNotNull() & c("after").isNotNull()
+    return (users.groupBy("company_id", "company_name")
+            .agg(F.count("*").alias("users"), F.count_if(measured).alias("measured"),
+                 *(F.avg(F.when(measured, c(name))).alias(f"mean_{name}") for name in last),
+                 F.count_if(c("after") > c("before")).alias("improved"))
+            .select("company_id", "company_name", "users", "measured", "mean_before", "mean_after",
+                    (c("mean_after") - c("mean_before")).alias("change"), "improved"))

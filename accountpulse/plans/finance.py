@@ -3,14 +3,18 @@ compared with the platform's own record."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import ReportConfig
-from ..functions.timefns import local_date, month_label, month_start, utc_date
+from ..functions.timefns import before_local_today, local_date, month_label, month_start, utc_date
+from ..operators.asof import with_latest
 from ..operators.broadcast import broadcast_if_small
 from ..operators.latest import latest_per_id
 from .attribution import attribute_companies
+from .contracts import in_force
 from .coverage import GROUP
 from .ledger import CHARGE_PATH, COMPONENT_PATH, FEE_PATH, SESSION_PATH
 from .measures import FEE_COMPONENTS, FIXED_TERMS, VARIABLE_TERMS, derived_money, monthly_rollup
@@ -122,3 +126,75 @@ def session_event_reconciliation(sessions: DataFrame, events: DataFrame) -> Data
                     F.when(issue == "different", differing).otherwise(F.array().cast("array<string>")).alias("fields"),
                     gap.cast(MONEY).alias("price_gap"))
             .where(c("issue").isNotNull()))
+
+
+def recurring_fee_audit(payments: DataFrame, recognised: DataFrame, contracts: DataFrame, cfg: ReportConfig | None = None) -> DataFrame:
+    """Contracts and months whose billed and recognised fees disagree, or that should not have been billed so.
+
+    Covers the months that both tables reach. Both are stacked and summed together, so a
+    contract missing in one of them, or without an id, needs no outer join.
+    """
+    cfg = cfg or ReportConfig()
+    billed = payments.select("contract_id", month_start("base_payment_date").alias("base_month"), "company_id",
+                             c("monthly_fixed_fee").alias("billed"), F.lit(1).alias("payment"))
+    booked = recognised.select("contract_id", month_start("base_month").alias("base_month"), c("monthly_fixed_fee").alias("recognised"),
+                               F.lit(1).alias("entry"))
+    reach = [rows.agg(F.min("base_month"), F.max("base_month")).first() for rows in (billed, booked)]
+    if None in (*reach[0], *reach[1]):
+        first, last = dt.date.max, dt.date.min
+    else:
+        first, last = max(r[0] for r in reach), min(r[1] for r in reach)
+    months = (billed.unionByName(booked, allowMissingColumns=True).where(c("base_month").between(first, last))
+              .groupBy("contract_id", "base_month")
+              .agg(*(F.coalesce(F.sum(name), F.lit(0)).cast("decimal(38,6)").alias(name) for name in ("billed", "recognised")),
+                   F.count("payment").alias("payments"), F.count("entry").alias("entries"), F.min("company_id").alias("least"),
+                   F.max("company_id").alias("most"), F.count("company_id").alias("named")))
+    known = contracts.select(c("id").alias("contract_id"), c("company_id").alias("owner"), "contract_start", "contract_end",
+                             F.lit(True).alias("known"))
+    known = broadcast_if_small(known, cfg.broadcast_max_rows, max_bytes=cfg.broadcast_max_bytes)
+    own = (c("least") == c("owner")) & (c("most") == c("owner")) & (c("named") == c("payments"))
+    gap = (c("billed") - c("recognised")).cast("decimal(38,6)")
+    issues = {
+        "unbilled": c("payments") == 0,
+        "unrecognised": c("entries") == 0,
+        "amount": (c("payments") > 0) & (c("entries") > 0) & (gap != 0),
+        "repeated": c("payments") > 1,
+        "unknown_contract": c("known").isNull(),
+        "inactive": c("known") & ~in_force(F.last_day("base_month"), cfg),
+        "other_company": c("known") & (c("payments") > 0) & ~F.coalesce(own, F.lit(False)),
+    }
+    return (months.join(known, "contract_id", "left")
+            .select("contract_id", "base_month", "billed", "recognised", gap.alias("gap"),
+                    F.array_compact(F.array(*(F.when(test, name) for name, test in issues.items()))).alias("issues"))
+            .where(F.size("issues") > 0))
+
+
+def latest_paid_sessions(tables, cfg: ReportConfig, *columns: str) -> DataFrame:
+    """Each event's latest row, if it is a B2B session paid before today."""
+    latest = latest_per_id(tables["sessions"], "event_id", ["day", "status", "b2_type", "company_id", "contract_id", *columns])
+    return (latest.where((c("status") == "paid") & (c("b2_type") == "B2B") & before_local_today("day", cfg))
+            .withColumn("company_ref", c("company_id").try_cast("long")).drop("company_id"))
+
+
+def sessions_without_entitlement(tables, cfg: ReportConfig | None = None) -> DataFrame:
+    """Paid B2B sessions held while their contract was not in force or their subscription not active,
+    with what the professional was paid.
+
+    A subscription's state is that of its latest snapshot day up to the session.
+    """
+    cfg = cfg or ReportConfig()
+    sessions = (latest_paid_sessions(tables, cfg, "subscription_subscriptionId", "professionalCompensation")
+                .withColumn("local_date", local_date("day", cfg.zone)).withColumnRenamed("subscription_subscriptionId", "subscription_id"))
+    sessions = attribute_companies(sessions, tables, cfg)
+    # The contract's dates are known only if the contract is.
+    known = tables["contracts"].select(c("id").alias("contract_id"), "contract_start", "contract_end", F.lit(True).alias("known"))
+    known = broadcast_if_small(known, cfg.broadcast_max_rows, max_bytes=cfg.broadcast_max_bytes)
+    judged = sessions.drop("contract_start", "contract_end").join(known, "contract_id", "left").select(
+        "event_id", "local_date", "company_id", "contract_id", "subscription_id", c("professionalCompensation").alias("compensation"),
+        (c("known").isNotNull() & ~in_force(c("local_date"), cfg)).alias("contract_lapsed"))
+    snapshots = (tables["daily_subscriptions"].groupBy(c("id").alias("subscription_id"), c("base_date").alias("local_date"))
+                 .agg(F.max(F.coalesce(c("status") == "active", F.lit(False))).alias("active")))
+    return with_latest(judged, snapshots, "subscription_id", "local_date", "snapshot").select(
+        "event_id", "local_date", "company_id", "contract_id", "contract_lapsed",
+        F.coalesce(~c("snapshot.active"), F.lit(False)).alias("subscription_lapsed"),
+        c("snapshot.local_date").alias("snapshot_date"), "compensation").where("contract_lapsed OR subscription_lapsed")

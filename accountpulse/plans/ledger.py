@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..config import ReportConfig
 from ..functions.timefns import date_in_window, instant_in_window, local_date
-from ..operators.keyfilter import rows_with_key
+from ..operators.keyfilter import likely_rows, rows_with_key
 from ..sources.schemas import APP_SOURCES
 
 SESSION_PATH = "sessions"
@@ -61,20 +61,23 @@ LEDGER_COLUMNS = ("path", "date", "row_id", "user_id", "contract_id", "plan_id",
                   "validation_code", "action_id", "company_ref")
 
 
-def session_users(sessions: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def session_users(sessions: DataFrame, taxonomy: DataFrame, cfg: ReportConfig | None = None) -> DataFrame:
     """Sessions with their resolved user: own ``profileId``, else each distinct taxonomy user.
 
     Adds ``user_id`` and ``user_source`` ('session', 'taxonomy' or 'none'). A session
     without a profile yields one row per distinct non-NULL taxonomy user of its
     event, or a single row with a NULL user when there is none. Only the sessions
-    without a profile (a small share) take part in the join.
+    without a profile (a small share) and the taxonomy rows of such sessions take part in
+    the join.
     """
     own = (sessions.where(F.col("profileId").isNotNull())
            .withColumn("user_id", F.col("profileId"))
            .withColumn("user_source", F.lit("session")))
-    tax = (taxonomy.where(F.col("profileId").isNotNull() & F.col("event_id").isNotNull())
+    anonymous = sessions.where(F.col("profileId").isNull())
+    tax = (likely_rows(taxonomy.where(F.col("profileId").isNotNull()), anonymous, ["event_id"],
+                       (cfg or ReportConfig()).broadcast_max_rows)
            .select("event_id", F.col("profileId").alias("_tax_user")).distinct())
-    missing = (sessions.where(F.col("profileId").isNull())
+    missing = (anonymous
                .join(tax, "event_id", "left")
                .withColumn("user_id", F.col("_tax_user"))
                .withColumn("user_source", F.when(F.col("_tax_user").isNull(), "none").otherwise("taxonomy"))
@@ -84,7 +87,7 @@ def session_users(sessions: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def _sessions_branch(tables, cfg: ReportConfig) -> DataFrame:
     s = tables["sessions"].where(instant_in_window("day", cfg))
-    s = session_users(s, tables["session_taxonomy"])
+    s = session_users(s, tables["session_taxonomy"], cfg)
     return s.select(
         F.lit(SESSION_PATH).alias("path"),
         local_date("day", cfg.zone).alias("date"),
@@ -130,7 +133,8 @@ def _app_branch(tables, cfg: ReportConfig, sources: Iterable[str] | None, with_j
     if not with_journey:
         return rows.drop("journey_started")
     # Other rows under the key of a start, such as a corrected delivery of the same action.
-    others = rows_with_key(rows.where(~F.col("journey_started")), journey_start_keys(app, cfg), ["date", "user_id", "action_id"])
+    others = rows_with_key(rows.where(~F.col("journey_started")), journey_start_keys(app, cfg), ["date", "user_id", "action_id"],
+                           cfg.broadcast_max_rows)
     return rows.unionByName(others.withColumn("journey_started", F.lit(True)))
 
 

@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ReportConfig
-from ..functions.timefns import before_local_today, local_date, month_label
+from ..functions.timefns import before_local_today, month_label
 from ..operators.broadcast import is_small
 from ..operators.rollup import DistinctCount, Entity, Membership, OnceSum, distinct_rollup
 from ..sources.schemas import APP_SOURCES
 from .attribution import attributed_ledger
-from .contracts import pack_charge
+from .contracts import in_force, pack_charge
 from .coverage import GROUP, SOURCES, source_counts
 from .ledger import (ANSWER_PATHS, CHARGE_PATH, COMPONENT_PATH, FEE_PATH, PORTAL_PATH, REPORT_PATHS, SESSION_PATH,
                      SNAPSHOT_PATH)
@@ -76,14 +76,6 @@ def mood_entry() -> Column:
     return (c("path") == "mood_tracker") & c("user_id").isNotNull()
 
 
-def active_at_month_end(cfg: ReportConfig) -> Column:
-    """The row's contract runs on the last day of the row's month (local dates; unknown is false)."""
-    last = F.last_day(c("date"))
-    start_ok = local_date("contract_start", cfg.zone) <= last
-    end_ok = c("contract_end").isNull() | (local_date("contract_end", cfg.zone) > last)
-    return F.coalesce(start_ok & end_ok, F.lit(False))
-
-
 def answered() -> Column:
     """A user's rating, form or wellbeing answer."""
     return c("path").isin(*ANSWER_PATHS) & c("user_id").isNotNull()
@@ -155,7 +147,7 @@ def measures(cfg: ReportConfig) -> dict[str, DistinctCount | OnceSum]:
         OnceSum("core_metrics_gmv_b2b_lives", "charge", c("amount"), c("charge_type") == "live"),
         OnceSum("core_metrics_gmv_b2b_other", "charge", c("amount"), c("charge_type") == "other"),
         OnceSum("core_metrics_gmv_b2b_variable_pack", "charge", c("amount"), pack_charge(c("charge_type"), c("contract_type"))),
-        OnceSum("core_metrics_gmv_b2b_fixed_saas", "fee", c("amount"), (c("path") == FEE_PATH) & active_at_month_end(cfg)),
+        OnceSum("core_metrics_gmv_b2b_fixed_saas", "fee", c("amount"), (c("path") == FEE_PATH) & in_force(F.last_day("date"), cfg)),
         *(OnceSum(f"core_metrics_gmv_b2b_fixed_{name}", "fee", c("amount"), c("component") == name) for name in FEE_COMPONENTS),
         OnceSum("sessions_sum_b2b_professional_compensation_value", "event", c("compensation"),
                 p & (c("b2_type") == "B2B")),

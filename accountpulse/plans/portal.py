@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import ReportConfig
 from ..functions.timefns import local_date
+from ..operators.identities import linked_groups
 from ..operators.rollup import DistinctCount, Entity, distinct_rollup
 
 c = F.col
@@ -30,3 +31,22 @@ def external_portal_visitors(portal: DataFrame, cfg: ReportConfig | None = None)
         [Entity("visitor", c("visitor")), Entity("action", c("action_id"))],
         [DistinctCount("visitors", "visitor", c("external")), DistinctCount("actions", "action")])
     return out.where(c("visitors") > 0).select("organization_id", "local_date", "visitors", "actions")
+
+
+def portal_visitor_identities(portal: DataFrame, cfg: ReportConfig | None = None) -> DataFrame:
+    """Which external visitors are the same person: those who share a device or an email address,
+    directly or through others, at whatever company.
+
+    ``person`` is the least visitor of the group. Addresses compare without case and
+    surrounding blanks; an empty one links nobody.
+    """
+    cfg = cfg or ReportConfig()
+    address = F.trim(F.lower("email"))
+    keys = F.array(F.struct(F.lit("device").alias("kind"), c("user_pseudo_id").alias("value")),
+                   F.struct(F.lit("email").alias("kind"), F.when(address != "", address).alias("value")))
+    links = (portal.where(is_external(c("email"), cfg.staff_pattern))
+             .select(F.coalesce("user_id", "user_pseudo_id").alias("member"), F.inline(keys)).distinct()
+             .select("member", F.when(c("value").isNotNull(), F.struct("kind", "value")).alias("key")))
+    groups = linked_groups(links)
+    sizes = groups.groupBy("group").agg(F.count("*").alias("visitors"))
+    return groups.join(sizes, "group").select(c("member").alias("visitor"), c("group").alias("person"), "visitors")

@@ -20,6 +20,8 @@ def duckdb_over(folder: str):
 def _norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 6)
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:

@@ -102,8 +102,9 @@ def test_codes_used_before_the_window_count(tables):
 def test_rows_with_key_equals_a_semi_join(spark):
     rows = spark.range(3000).select((F.col("id") % 700).alias("k"), F.when(F.col("id") % 3 > 0, F.col("id") % 5).alias("m"))
     keys = rows.where("k % 7 = 0").select("k", "m").unionByName(spark.createDataFrame([(None, 1)], "k long, m long"))
-    found = rows_with_key(rows, keys, ["k", "m"])
-    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.join(keys, ["k", "m"], "left_semi").collect()))
+    expected = sorted(map(tuple, rows.join(keys, ["k", "m"], "left_semi").collect()))
+    for max_rows in (0, 5000):
+        assert sorted(map(tuple, rows_with_key(rows, keys, ["k", "m"], max_rows).collect())) == expected
 
 
 def plan_of(df) -> str:
@@ -112,8 +113,11 @@ def plan_of(df) -> str:
 
 def test_registered_users_are_checked_in_one_pass_at_any_size(spark, data_dir):
     t = load_tables(spark, os.path.join(data_dir, "sf0.001"))
-    small, large = (measures.engagement_monthly(t, ReportConfig(broadcast_max_rows=n)) for n in (2_000_000, 0))
-    assert plan_of(small).count("FileScan") == plan_of(large).count("FileScan")
+    bounds = [ReportConfig(broadcast_max_rows=n) for n in (2_000_000, 0)]
+    scans = [plan_of(measures.monthly_rollup(t, cfg, ["home", "daily_subscriptions"], ["clients_qty_b2b_users"])).count("FileScan")
+             for cfg in bounds]
+    assert scans[0] == scans[1] == 6  # two facts, four dimensions
+    small, large = (measures.engagement_monthly(t, cfg) for cfg in bounds)
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
 
 
