@@ -182,7 +182,7 @@ def predict_language(docs: DataFrame, model: LanguageFilter, text: str = "text")
             known = letters.to_numpy(zero_copy_only=False) & bool(model.languages)
             names, scores = np.full(batch.num_rows, UNDETERMINED, object), np.zeros(batch.num_rows)
             done = 0
-            for rows, body, at in text_blocks(_padded(iter([batch]), text)) if known.any() else ():
+            for rows, body, at in text_blocks(_padded(iter([batch]), text), text) if known.any() else ():
                 here = slice(done, done := done + rows.num_rows)
                 best, share = _decide(model, *row_grams(body, at))
                 names[here] = np.array(model.languages, object)[best]

@@ -13,7 +13,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log
+from functools import cached_property
+from math import exp, inf, log
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,9 @@ from accountpulse.llm.storage import stored
 from accountpulse.llm.tokens import read_ranks
 from accountpulse.llm.words import LETTER, POWER, Tally, take_words, text_blocks, utf8, word_hashes, word_spans
 
-# Longest piece in bytes, and the longest words that are worked on many at a time.
-PIECE_BYTES = 16
+# The longest words, in bytes, that are worked on many at a time.
 MANY_BYTES = 48
-# The most frequent words, with which every task looks up most of a text by itself.
+# At most so many of the most frequent words go to every task, which looks up most of a text with them.
 FREQUENT = 1 << 17
 # Text whose words are made distinct at once.
 COUNTED_BYTES = 1 << 23
@@ -45,11 +45,18 @@ class PieceModel:
     scores: np.ndarray
     end: float
 
+    def __post_init__(self):
+        self.lengths = sorted({len(p) for p in self.pieces})
+
+    @cached_property
+    def index(self) -> dict[bytes, int]:
+        return {piece: i for i, piece in enumerate(self.pieces)}
+
 
 def first_model(ranks: dict[bytes, int]) -> PieceModel:
     """All pieces that can stand in a lower-cased word behind its blank, likelier the earlier they come in the vocabulary."""
     blanks = b" \t\n\r\v\f"
-    usable = [p for p in ranks if len(p) <= PIECE_BYTES and p == p.lower()
+    usable = [p for p in ranks if p == p.lower()
               and (letters := p.removeprefix(b" ")) == letters.translate(None, blanks)]
     hashes = np.array([_piece_hash(p) for p in usable], np.uint64)
     order = np.argsort(hashes)
@@ -68,11 +75,13 @@ def _piece_hash(piece: bytes) -> int:
 
 def _lattice(model: PieceModel, letters: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For words of one length (a row each): begin, end, the rows with a piece there, and its index."""
-    values = _values(letters)
+    values, lengths = _values(letters), set(model.lengths)
     for begin in range(letters.shape[1]):
         found = np.zeros(len(letters), np.uint64)
-        for end in range(begin + 1, min(begin + PIECE_BYTES, letters.shape[1]) + 1):
+        for end in range(begin + 1, min(begin + model.lengths[-1], letters.shape[1]) + 1):
             found += values[:, end - 1] * POWER[end - 1 - begin]
+            if end - begin not in lengths:
+                continue
             at = np.minimum(np.searchsorted(model.hashes, found), len(model.hashes) - 1)
             rows = np.flatnonzero(model.hashes[at] == found)
             if len(rows):
@@ -108,15 +117,27 @@ def _by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield part, letters
 
 
-def long_word(scores: dict[bytes, float], word: bytes) -> float:
-    """The recursion for a single word of any length."""
+def _log_sum(ways: list[float]) -> float:
+    most = max(ways)
+    return most + log(sum(exp(way - most) for way in ways))
+
+
+def long_word(model: PieceModel, word: bytes, uses: np.ndarray | None = None, count: int = 0) -> float:
+    """The recursion for a single word of any length; adds its pieces' expected uses to ``uses``."""
     word = b" " + word
-    total = [0.0]
+    ahead, steps = [0.0], []
     for end in range(1, len(word) + 1):
-        ways = [total[begin] + scores[word[begin:end]] for begin in range(max(0, end - PIECE_BYTES), end)
-                if word[begin:end] in scores]
-        total.append(np.logaddexp.reduce(ways))
-    return float(total[-1])
+        ways = [(end - size, at) for size in model.lengths if size <= end and (at := model.index.get(word[end - size:end])) is not None]
+        steps.append(ways)
+        ahead.append(_log_sum([ahead[begin] + model.scores[at] for begin, at in ways]))
+    if uses is not None:
+        behind: list[list[float]] = [[] for _ in word] + [[0.0]]
+        for end in range(len(word), 0, -1):
+            rest = _log_sum(behind[end]) if behind[end] else -inf
+            for begin, at in steps[end - 1]:
+                behind[begin].append(rest + model.scores[at])
+                uses[at] += count * exp(ahead[begin] + model.scores[at] + rest - ahead[-1])
+    return float(ahead[-1])
 
 
 def word_scores(model: PieceModel, words: pa.Array) -> np.ndarray:
@@ -124,9 +145,8 @@ def word_scores(model: PieceModel, words: pa.Array) -> np.ndarray:
     out = np.full(len(words), np.nan)
     for rows, letters in _by_length(words):
         out[rows] = _forward(model, list(_lattice(model, letters)), letters.shape)[-1]
-    if len(rest := np.flatnonzero(np.isnan(out))):
-        scores = dict(zip(model.pieces, model.scores.tolist(), strict=True))
-        out[rest] = [long_word(scores, w.as_py().encode()) for w in words.take(pa.array(rest))]
+    for row in np.flatnonzero(np.isnan(out)).tolist():
+        out[row] = long_word(model, words[row].as_py().encode())
     return out
 
 
@@ -139,6 +159,8 @@ def expected_uses(model: PieceModel, words: pa.Array, counts: np.ndarray) -> np.
         for begin, end, own, at in steps:
             share = np.exp(ahead[begin][own] + model.scores[at] + behind[end][own] - ahead[-1][own])
             uses += np.bincount(at, share * counts[rows[own]], len(uses))
+    for row in np.flatnonzero(pc.binary_length(words).to_numpy(zero_copy_only=False) > MANY_BYTES).tolist():
+        long_word(model, words[row].as_py().encode(), uses, counts[row])
     return uses
 
 
@@ -172,8 +194,7 @@ def learned_model(counts: DataFrame, ends: int, ranks: dict[bytes, int]) -> Piec
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(start.pieces))
         for batch in batches:
-            words, n = _parts(batch.column("word"), batch.column("n").to_numpy())
-            uses += expected_uses(start, words, n)
+            uses += expected_uses(start, batch.column("word"), batch.column("n").to_numpy())
         used = np.flatnonzero(uses)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], names=["piece", "uses"])
 
@@ -184,14 +205,16 @@ def learned_model(counts: DataFrame, ends: int, ranks: dict[bytes, int]) -> Piec
     return PieceModel(start.pieces, start.hashes, np.log(uses / total), log((ends + 0.1) / total))
 
 
-def _parts(words: pa.Array, counts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Cut words longer than MANY_BYTES, so that all of their letters are learned from."""
-    size = pc.binary_length(words).to_numpy(zero_copy_only=False)
-    if (size <= MANY_BYTES).all():
-        return words, counts
-    cut = [(w[i:i + MANY_BYTES], n) for w, n in zip(words.cast(pa.binary()).to_pylist(), counts.tolist(), strict=True)
-           for i in range(0, len(w), MANY_BYTES)]
-    return pa.array([w for w, _ in cut], pa.binary()), np.array([n for _, n in cut])
+def most_frequent(words: DataFrame, limit: int) -> DataFrame:
+    """The words with the largest ``n``, at most ``limit``: all from a count on that a small histogram gives."""
+    # Counts rise by about a tenth from one step to the next.
+    step = F.floor(F.log2(F.col("n") + 1) * 8)
+    left, least = limit, None
+    for at, size in words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        if (left := left - size) < 0:
+            break
+        least = at
+    return words.where(F.lit(False) if least is None else step >= least)
 
 
 def score_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text",
@@ -223,7 +246,7 @@ def score_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", t
                  pa.array(word_scores(model, words) / LN10)], names=["hash", "n", "base", "score"])
 
     judged = stored(counts.mapInArrow(judge, "hash long, n long, base double, score double"), "word-scores")
-    top = judged.orderBy(F.desc("n"), "hash").limit(FREQUENT).toPandas().sort_values("hash")
+    top = most_frequent(judged, FREQUENT).toPandas().sort_values("hash")
     frequent, known = top["hash"].to_numpy(), (top["n"] > 0).to_numpy().astype(float)
     values = np.stack([known, top["base"].to_numpy(), top["score"].to_numpy()])
     end = np.array([float(ends > 0), np.log10(ends + 1) - smooth, model.end / LN10])

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -128,10 +128,15 @@ def fit_forest(x: np.ndarray, trees: int = 100, rows: int = 256, seed: int = 7)
     return IsolationForest(feature, value, child, max(usual_path(rows), 1.0))
 
 
+def sampled(share: float, *columns: str) -> Column:
+    """Whether a hash of the row falls into this share of all 53-bit numbers, fine enough for any table."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) < F.lit(int(share * (1 << 53)))
+
+
 def sample_rows(statistics: DataFrame, limit: int, key: str = "doc_id") -> np.ndarray:
-    """Features of about ``limit`` rows, chosen by a hash of the key: the bound on what the forest learns from."""
+    """Features of about ``limit`` rows, chosen by their hash: the bound on what the forest learns from."""
     share = min(1.0, limit / max(statistics.count(), 1))
-    chosen = statistics.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000)).select(*RULES)
+    chosen = statistics.where(sampled(share, key, *RULES)).select(*RULES)
     return features({name: column.to_numpy() for name, column in chosen.limit(2 * limit).toPandas().items()})
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from accountpulse.llm.storage import stored
+
 # Kind, pattern, the group with the value, and the least length of that value.
 KINDS = [
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -20,12 +22,13 @@ KINDS = [
     ("issued", r"(?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|AIza|ya29\.)[A-Za-z0-9_-]{16,}", 0, 20),
 ]
 ALWAYS = ("assign", "access", "hex")
-# A value that more owners than this have is an example.
+# A value that more owners than this have, or more repositories, is an example.
 LIVE_OWNERS = 2
+LIVE_REPOSITORIES = 100
 
 
-def candidates(docs: DataFrame, key: str, text: str, owner: str) -> DataFrame:
-    """(key, owner, kind, rank, start, end, value) of every candidate; places count code points.
+def candidates(docs: DataFrame, key: str, text: str, owner: str, repository: str) -> DataFrame:
+    """(key, owner, repository, kind, rank, start, end, value) of every candidate; places count code points.
 
     A pattern's matches and the texts between them give each match's place as a running sum
     of lengths.
@@ -38,33 +41,37 @@ def candidates(docs: DataFrame, key: str, text: str, owner: str) -> DataFrame:
             F.transform(F.regexp_extract_all(body, F.lit(pattern), F.lit(0)), F.length).alias("size"),
             F.regexp_extract_all(body, F.lit(pattern), F.lit(group)).alias("value"))).alias("hits"))
         for rank, (kind, pattern, group, least) in enumerate(KINDS)]
-    rows = docs.select(F.col(key).alias("key"), F.col(owner).cast("string").alias("owner"), F.col(text).alias("text"))
-    hits = (rows.select("key", "owner", F.inline(F.array(*found))).where("hits IS NOT NULL")
-            .select("key", "owner", "rank", "kind", "least", F.posexplode("hits").alias("i", "hit"))
-            .select("key", "owner", "rank", "kind", "least", "i", "hit.*").where("size IS NOT NULL"))
-    end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("key", "rank").orderBy("i"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(owner).cast("string").alias("owner"),
+                       F.col(repository).cast("string").alias("repository"), F.col(text).alias("text"))
+    of_text = ["row", "key", "owner", "repository"]
+    hits = (rows.select(*of_text, F.inline(F.array(*found))).where("hits IS NOT NULL")
+            .select(*of_text, "rank", "kind", "least", F.posexplode("hits").alias("i", "hit"))
+            .select(*of_text, "rank", "kind", "least", "i", "hit.*").where("size IS NOT NULL"))
+    end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("row", "rank").orderBy("i"))
     return (hits.withColumn("end", end).where(F.length("value") >= F.col("least"))
-            .select("key", "owner", "kind", "rank", (F.col("end") - F.col("size")).alias("start"), "end",
+            .select("key", "owner", "repository", "kind", "rank", (F.col("end") - F.col("size")).alias("start"), "end",
                     F.sha2("value", 256).alias("value")))
 
 
 def ownership(found: DataFrame) -> DataFrame:
-    """(value, documents, owners): how widely each value is spread. An unknown owner counts as one."""
-    return (found.groupBy("value", "owner").agg(F.count_distinct("key").alias("n"))
-            .groupBy("value").agg(F.sum("n").alias("documents"), F.count("*").alias("owners")))
+    """(value, repositories, owners): how widely each value is spread. All unknown ones count as one."""
+    return (found.select("value", "owner", "repository").distinct()
+            .groupBy("value", "owner").agg(F.count("*").alias("n"))
+            .groupBy("value").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners")))
 
 
-def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source",
-                 live_owners: int = LIVE_OWNERS) -> DataFrame:
+def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source", repository: str | None = None,
+                 live_owners: int = LIVE_OWNERS, live_repositories: int = LIVE_REPOSITORIES) -> DataFrame:
     """Every secret with its place and spread, and whether it looks ``live``.
 
     Assigned values, access keys and long hexadecimal strings are always returned; strings in
-    the form of issued tokens only if live. NULL and empty texts have none. Keys should be
-    unique: places are only right for rows with a key of their own.
+    the form of issued tokens only if live. NULL and empty texts have none. Rows with the same
+    key each give their own secrets. Without a column for the ``repository``, every key is one.
+    The texts are searched once; the few candidates are stored.
     """
-    found = candidates(docs, key, text, owner)
-    live = (F.col("owners") <= live_owners).alias("live")
-    return (found.join(ownership(found), "value").select("*", live).where(F.col("kind").isin(*ALWAYS) | F.col("live"))
+    found = stored(candidates(docs, key, text, owner, repository or key), "secret-candidates")
+    live = ((F.col("owners") <= live_owners) & (F.col("repositories") <= live_repositories)).alias("live")
+    return (found.join(ownership(found), "value").select("*", live).drop("repository").where(F.col("kind").isin(*ALWAYS) | F.col("live"))
             .withColumnRenamed("key", key))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -130,9 +131,21 @@ def write_shards(docs: DataFrame, slots: SlotMap, folder: str, key: str = "doc_i
     with_shard(rows, slots).repartition("shard", "virtual_slot").write.partitionBy("shard").parquet(folder)
 
 
-def document_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
+def next_map(spark: SparkSession, sizes: list[int], shards: int, folder: str) -> SlotMap:
+    """Store a new version of the map in ``folder``: the newest one edited for these sizes, or the first."""
+    try:
+        slots = rebalanced(load_map(spark, folder), sizes, shards)
+    except AnalysisException:  # nothing is stored there yet
+        slots = first_map(sizes, shards)
+    save_map(spark, slots, folder)
+    return slots
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 16, maps: str | None = None) -> DataFrame:
     """Every document's shard and place in it, with shards of nearly equal bytes.
 
+    ``maps`` names the folder of the slot map. If it holds one from an earlier run, only the
+    slots that its shards must give up are moved. Without a folder the map is new.
     A NULL text counts as empty. The texts are read once; what follows works on one short
     row per document.
     """
@@ -141,8 +154,7 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataF
         "doc_id", (F.octet_length(body) + 1).cast("long").alias("size"), F.crc32(body).alias("text_crc32"),
         slot_of("doc_id", "text").cast("int").alias("virtual_slot")), "shard-rows")
     counts, sizes = slot_totals(rows)
-    maps = new_folder(spark, "slot-map")
-    save_map(spark, first_map(sizes, shards), maps)
-    return placed(rows, load_map(spark, maps), counts, "doc_id").select(
+    slots = next_map(spark, sizes, shards, maps or new_folder(spark, "slot-map"))
+    return placed(rows, slots, counts, "doc_id").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")

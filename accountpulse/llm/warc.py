@@ -22,11 +22,17 @@ from pyspark.sql import functions as F
 
 COLUMNS = ("record_id string, warc_type string, target_uri string, refers_to string, headers map<string,string>, "
            "block string, block_digest string")
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
-BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|nav|header|footer|blockquote|pre)\b[^>]*>", re.I)
+HIDDEN = re.compile(r"<(?:!--|(script|style|noscript|template|head)\b)", re.I)
+CLOSED = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "head", "title")}
+CLOSED["!--"] = re.compile("-->")
+BLOCKS = ("p|div|br|hr|li|ul|ol|dl|dt|dd|table|caption|thead|tbody|tfoot|tr|td|th|h[1-6]|section|article|main|aside|nav|header|footer|"
+          "address|figure|figcaption|form|fieldset|option|details|summary|blockquote|pre")
+BREAK = re.compile(rf"</?(?:{BLOCKS})\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
-TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.S | re.I)
-LANGUAGE = re.compile(r"""<html\b[^>]*\blang\s*=\s*["']?([A-Za-z-]+)""", re.I)
+TITLE = re.compile(r"<title\b[^>]*>", re.I)
+PAGE = re.compile(r"<html\b[^>]*>", re.I)
+LANGUAGE = re.compile(r"""\blang\s*=\s*["']?([A-Za-z-]+)""", re.I)
+ANCHOR = re.compile(r"<a\b[^>]*>", re.I)
 LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 SPACE = re.compile(r"[^\S\n]+")
 
@@ -40,20 +46,55 @@ def record_id(*parts: str) -> str:
 
 
 def visible(html: str) -> str:
-    """The page without its head, comments, scripts and styles."""
-    return HIDDEN.sub(" ", html)
+    """The page without its head, comments, scripts and styles.
+
+    An element that is never closed stays. Its end is looked for once, so the time grows
+    with the page's length even if nothing is closed.
+    """
+    parts, kept, at, unclosed = [], 0, 0, set()
+    while start := HIDDEN.search(html, at):
+        name = (start[1] or "!--").lower()
+        end = None if name in unclosed else CLOSED[name].search(html, start.end())
+        if end:
+            parts.append(html[kept:start.start()])
+            kept = at = end.end()
+        else:
+            unclosed.add(name)
+            at = start.end()
+    return " ".join([*parts, html[kept:]])
+
+
+def tagged(html: str) -> str:
+    """The page up to its last tag: in it, whatever begins like a tag also ends."""
+    return html[:html.rfind(">") + 1]
+
+
+def page_title(html: str) -> str:
+    start = TITLE.search(tagged(html))
+    end = start and CLOSED["title"].search(html, start.end())
+    return SPACE.sub(" ", unescape(html[start.end():end.start()])).strip().replace("\n", " ") if end else ""
+
+
+def page_language(html: str) -> str:
+    page = PAGE.search(tagged(html))
+    found = page and LANGUAGE.search(page[0])
+    return found[1].lower() if found else ""
 
 
 def plain_text(body: str) -> str:
-    """Text of a visible page, with a line for each block element."""
-    lines = unescape(TAG.sub("", BREAK.sub("\n", body))).split("\n")
+    """Text of a visible page, with a line for each block element and table cell."""
+    tags = tagged(body)
+    lines = unescape(TAG.sub("", BREAK.sub("\n", tags)) + body[len(tags):]).split("\n")
     return "\n".join(line for line in (SPACE.sub(" ", line).strip() for line in lines) if line)
 
 
 def links(body: str, base: str) -> list[str]:
     """Absolute targets of a visible page's links, each once, in order; malformed ones are kept as they stand."""
     found = {}
-    for match in LINK.finditer(body):
+    for anchor in ANCHOR.finditer(tagged(body)):
+        match = LINK.match(body, anchor.start())
+        if not match:
+            continue
         target = unescape(next(g for g in match.groups() if g is not None)).strip()
         try:
             found[urljoin(base, target)] = None
@@ -67,10 +108,7 @@ def derived_records(identity: str, url: str, headers: dict[str, str], html: str)
     payload, body = digest(html), visible(html)
     source = record_id("response", identity, url, payload)
     response = {"Content-Type": "application/http; msgtype=response", "WARC-Payload-Digest": payload}
-    title = TITLE.search(html)
-    language = LANGUAGE.search(html)
-    facts = [("title", SPACE.sub(" ", unescape(title[1])).strip().replace("\n", " ") if title else ""),
-             ("language", language[1].lower() if language else ""),
+    facts = [("title", page_title(html)), ("language", page_language(html)),
              *((f"source-{name.lower()}", value) for name, value in sorted(headers.items())),
              *(("outlink", link) for link in links(body, url))]
     metadata = "".join(f"{name}: {value}\r\n" for name, value in facts if value)

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from accountpulse.llm.languages import document_languages, fit_language_filter, predict_language
-from accountpulse.llm.quality import judge_quality, rule_statistics
+from accountpulse.llm.quality import judge_quality, rule_statistics, sampled
 from tests.llm._texts import SCHEMA, odd_rows, prose
 
 
@@ -67,3 +67,12 @@ def test_quality_without_documents_or_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, quality long")
     assert judge_quality(docs.where("false"), labels).collect() == []
     assert not any(r["kept"] for r in judge_quality(docs, labels).collect())
+
+
+def test_samples_of_any_share_are_drawn(spark):
+    rows = spark.range(2_000_000)
+    for share in (1.0, 0.1, 5e-5):
+        deviation = (2_000_000 * share * (1 - share)) ** 0.5
+        assert abs(rows.where(sampled(share, "id")).count() - share * 2_000_000) <= 4 * deviation
+    # One of 10 ** 12 rows is still 9,007 of all hashes: no share of a table is rounded to nothing.
+    assert "9007" in str(sampled(1e-12, "id"))

@@ -16,6 +16,14 @@ def test_every_stage_takes_odd_and_empty_tables(spark, data_dir):
         assert stage(spark, docs.where("false"), f"{data_dir}/sf0.001").count() == 0
 
 
+def test_columns_named_like_results_pass_unchanged(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").selectExpr("doc_id", "text", "lang", "source", "'mine' AS score", "7 AS lang_pred")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, f"{data_dir}/sf0.001")
+        assert kept.columns == docs.columns
+        assert [tuple(r) for r in kept.select("score", "lang_pred").distinct().collect()] == [("mine", 7)]
+
+
 def test_documents_without_any_language_label_stay(spark, data_dir):
     docs = spark.createDataFrame(odd_rows(0), SCHEMA)
     assert docs.where("lang IS NOT NULL").count() == 0

@@ -1,9 +1,10 @@
 import gzip
 import re
+import time
 from pathlib import Path
 
 from accountpulse.llm.chats import BLOCK, chat_transcripts
-from accountpulse.llm.warc import derive, digest, write_warc
+from accountpulse.llm.warc import derive, derived_records, digest, plain_text, write_warc
 
 
 def test_records_link_back_to_their_response(spark, scratch):
@@ -45,3 +46,12 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert found[3] == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, role, text in talk)
     assert found[6] == "<|im_start|>unknown\n<|im_end|>\n" and found[7].count("<|im_end|>") == 1
     assert chat_transcripts(turns.where("false")).collect() == []
+
+
+def test_cells_stay_apart_and_unclosed_tags_take_little_time():
+    assert plain_text("<table><tr><td>one</td><td>two</td></tr></table><dt>a<dd>b") == "one\ntwo\na\nb"
+    for piece in ("<a ", "<a href=", "<!--", "<script>", "<title>", "<html ", "<td", "</"):
+        for end in ("", ">", "-->", "</style>"):
+            begin = time.perf_counter()
+            derived_records("1", "http://a.example/", {}, piece * (1_000_000 // len(piece)) + end)
+            assert time.perf_counter() - begin < 5

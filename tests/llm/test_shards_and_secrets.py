@@ -30,6 +30,21 @@ def test_rebalancing_moves_little_and_versions_stay(spark, scratch):
     assert load_map(spark, scratch + "/map") == more and load_map(spark, scratch + "/map", 1) == first
 
 
+def test_a_stored_map_is_edited_by_the_next_run(spark, data_dir, scratch):
+    first, second, third = ({r["doc_id"]: r["shard"] for r in document_shards(spark, f"{data_dir}/sf0.01", shards, scratch + "/maps").collect()}
+                            for shards in (4, 4, 5))
+    assert second == first and load_map(spark, scratch + "/maps").version == 3
+    assert set(third.values()) == set(range(5)) and sum(third[i] != first[i] for i in first) < 0.3 * len(first)
+
+
+def test_secrets_of_rows_with_one_id(spark):
+    rows = [(1, f"{'é' * n} {OWN[:-1]}{n}", "", f"owner{n}", "") for n in range(3)] + [(None, OWN, None, None, "")]
+    found = find_secrets(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["doc_id"] or 0, r["start"], r["end"]) for r in found) == [(0, 0, 20), (1, 1, 21), (1, 2, 22), (1, 3, 23)]
+    copies = spark.createDataFrame([(i, OWN, "", "one owner", "") for i in range(101)], SCHEMA)
+    assert not any(r["live"] for r in find_secrets(copies).collect()) and all(r["live"] for r in find_secrets(copies.limit(100)).collect())
+
+
 # Made-up credentials for the test.
 OWN, COPIED = "AKIA" + "Q7ZP2M4N8XKTB3WL", "0123456789abcdef" * 3
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from accountpulse.llm.likelihood import PIECE_BYTES, first_model, long_word, score_texts, word_scores
+from accountpulse.llm.likelihood import expected_uses, first_model, long_word, most_frequent, score_texts, word_scores
 from accountpulse.llm.tokens import PATTERN, decode, encode, encoder, read_ranks, stitched
 from tests.llm._texts import SCHEMA, odd_rows, prose
 
@@ -37,7 +37,7 @@ def test_stitching_random_texts():
 def all_ways(scores, word):
     """Probability of a word by listing every way to cut it."""
     return 1.0 if not word else sum(math.exp(scores[word[:i]]) * all_ways(scores, word[i:])
-                                    for i in range(1, min(len(word), PIECE_BYTES) + 1) if word[:i] in scores)
+                                    for i in range(1, len(word) + 1) if word[:i] in scores)
 
 
 def test_word_scores_sum_over_every_segmentation(ranks):
@@ -47,7 +47,39 @@ def test_word_scores_sum_over_every_segmentation(ranks):
     words = ["a", "the", "nations", "é", "x1-y", "thereof"]
     expected = [math.log(all_ways(scores, b" " + w.encode())) for w in words]
     assert word_scores(model, pa.array(words)).tolist() == pytest.approx(expected, rel=1e-9)
-    assert [long_word(scores, w.encode()) for w in words] == pytest.approx(expected, rel=1e-9)
+    assert [long_word(model, w.encode()) for w in words] == pytest.approx(expected, rel=1e-9)
+    longest = [p for p in model.pieces if len(p) > 16 and p.startswith(b" ") and p.strip().isalpha()]
+    assert longest
+    for piece in longest:
+        word = piece[1:].decode()
+        assert word_scores(model, pa.array([word]))[0] == pytest.approx(long_word(model, piece[1:]), rel=1e-9)
+        assert word_scores(model, pa.array([word]))[0] > scores[piece]
+
+
+def test_long_words_are_learned_from_whole(ranks):
+    import numpy as np
+    import pyarrow as pa
+    from accountpulse.llm import likelihood
+    model = first_model(ranks)
+    words, counts = pa.array(["the", "über", "internationalisation", "x1-y"]), np.array([5, 1, 3, 2])
+    uses = expected_uses(model, words, counts)
+    alone = np.zeros(len(uses))
+    for word, n in zip(words.to_pylist(), counts.tolist(), strict=True):
+        long_word(model, word.encode(), alone, n)
+    assert alone == pytest.approx(uses, rel=1e-6, abs=1e-12)
+    letters = "a" * (likelihood.MANY_BYTES + 2000) + "é"
+    whole = expected_uses(model, pa.array([letters]), np.array([2]))
+    assert sum(n * len(p) for n, p in zip(whole, model.pieces, strict=True)) == pytest.approx(2 * (len(letters.encode()) + 1))
+
+
+def test_most_frequent_words_are_all_above_one_count(spark):
+    rng = random.Random(3)
+    counts = [int(1.5 ** rng.uniform(0, 30)) for _ in range(500)]
+    words = spark.createDataFrame(list(enumerate(counts)), "word long, n long")
+    for limit in (0, 10, 200, 500):
+        found = sorted(r["n"] for r in most_frequent(words, limit).collect())
+        assert len(found) <= limit and found == sorted(counts)[len(counts) - len(found):]
+    assert len(found) == 500
 
 
 def test_base_scores_equal_a_count_by_hand(spark, ranks):
