@@ -24,10 +24,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = fit_language_filter(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    least = spark.createDataFrame(list(least_scores(docs).items()), "lang_pred string, _least double")
-    judged = predict_language(docs, model).join(F.broadcast(least), "lang_pred", "left")
-    known = (F.col("score") > 0) & (F.col("score") >= F.coalesce("_least", F.lit(0.0)))
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & known).select(docs.columns)
+    least = spark.createDataFrame(list(least_scores(docs).items()), "lang_pred string, least double")
+    # The documents' own columns go by other names meanwhile, as some may be called like a result.
+    own = {name: f"own_{name}" for name in docs.columns}
+    judged = predict_language(docs.withColumnsRenamed(own), model, text=own["text"]).join(F.broadcast(least), "lang_pred", "left")
+    known = (F.col("score") > 0) & (F.col("score") >= F.coalesce("least", F.lit(0.0)))
+    kept = judged.where((F.col("lang_pred") != UNDETERMINED) & known)
+    return kept.select(*(F.col(renamed).alias(name) for name, renamed in own.items()))
 
 
 def numbered(docs: DataFrame) -> DataFrame:
