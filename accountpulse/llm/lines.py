@@ -177,7 +177,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     held = others.select("_row", F.col(key).alias("_key"), (F.col("_row") % SPREAD).alias("_part"), F.explode("_suspects").alias("_line"))
     repeated = (held.groupBy("_line").agg(F.count("*").alias("_n"), F.max("_key").alias("_last"))
                 .where(F.col("_n") >= documents)
-                .select("_line", "_last", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).cast("long").alias("_part")))
+                .select("_line", "_last", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)).cast("array<long>")).alias("_part")))
     dropped = (held.join(repeated, ["_line", "_part"]).where(~F.col("_key").eqNullSafe(F.col("_last")))
                .groupBy("_row").agg(F.collect_list("_line").alias("_dropped")))
     cleaned = (others.join(dropped, "_row", "left").withColumn("_clean", without(text, "_dropped"))
