@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ from ..functions.timefns import before_local_today, month_label
 from ..operators.broadcast import is_small
 from ..operators.rollup import DistinctCount, Entity, Membership, OnceSum, distinct_rollup
 from ..sources.schemas import APP_SOURCES
-from .attribution import attributed_ledger
+from .attribution import attributed_ledger, kept_accounts
 from .contracts import in_force, pack_charge
 from .coverage import GROUP, SOURCES, source_counts
 from .ledger import (ANSWER_PATHS, CHARGE_PATH, COMPONENT_PATH, FEE_PATH, PORTAL_PATH, REPORT_PATHS, SESSION_PATH,
@@ -361,10 +362,11 @@ def monthly_account_report(tables, cfg: ReportConfig | None = None) -> DataFrame
 def newest_months(tables, cfg: ReportConfig) -> int:
     """How many of the window's newest months hold at least ``cfg.limit`` rows of the report.
 
-    Companies are counted for the newest month, then the newest two, four and so on, so a
-    large extract is read for its last month only.
+    Companies are counted for as few months as could hold them, then for twice as many and so
+    on, so a large extract is read for its last month only.
     """
-    months = 1
+    companies = kept_accounts(tables["company"], cfg).count()
+    months = max(1, ceil(cfg.limit / max(companies, 1)))
     while months < cfg.months:
         found = source_counts(tables, cfg.with_(months=months), SOURCES).select("month", "company_id").distinct()
         if found.limit(cfg.limit).count() == cfg.limit:
