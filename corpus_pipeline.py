@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountpulse.llm.contamination import find_leaks
+from accountpulse.llm.contamination import SHINGLE, find_leaks, words_of
 from accountpulse.llm.languages import UNDETERMINED, fit_language_filter, least_scores, predict_language
 from accountpulse.llm.secrets import find_secrets, masked
 from accountpulse.llm.similar import similar_documents
@@ -50,10 +50,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
+    """Drop documents that contain an item of the benchmark, or are one if it has under five words, as clean texts say such too."""
     rows = numbered(docs)
-    leaks = stored(find_leaks(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), key="_row").select("_row").distinct(), "leaks")
-    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
+    found = find_leaks(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), key="_row")
+    leaks = stored(found.groupBy(F.col("_row").alias("leak")).agg(F.max("size").alias("words")), "leaks")
+    leaked = (F.col("_row") == F.col("leak")) & ((F.col("words") >= SHINGLE) | (F.col("words") == F.size(words_of("text"))))
+    return rows.join(leaks, leaked, "left_anti").select(docs.columns)
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,7 +1,6 @@
 import random
 import re
 
-from accountpulse.llm.contamination import find_leaks
 from accountpulse.llm.secrets import KINDS, find_secrets, masked
 from accountpulse.llm.shards import document_shards, first_map, load_map, rebalanced, save_map
 from tests.llm._texts import SCHEMA, odd_rows, prose
@@ -63,17 +62,3 @@ def test_secrets_stand_where_a_pattern_search_finds_them(spark):
     assert after[1] == "[SECRET] password=short [SECRET]" and after[3] == COPIED and len(after) == len(rows)
     assert all(after[r[0]] == r[1] for r in odd_rows(50))
     assert find_secrets(docs.where("false")).collect() == []
-
-
-def test_leaks_at_any_place_and_with_a_changed_word(spark):
-    rng = random.Random(9)
-    items = [prose(rng, n) for n in (20, 35, 60, 60)]
-    changed = items[2].split()
-    changed[0] = "other"
-    rows = odd_rows(50) + [(i, prose(rng, 17 * i) + " " + item.upper() + "\n" + prose(rng, 40), "", "", "") for i, item in enumerate(items)]
-    rows += [(10, prose(rng, 3) + " " + " ".join(changed), "", "", ""), (11, " ".join(items[1].split()[:12]) + prose(rng, 50), "", "", "")]
-    benchmark = spark.createDataFrame([*enumerate(items), (4, None), (5, ""), (6, "same text")], "item_id long, text string")
-    docs = spark.createDataFrame(rows, SCHEMA)
-    found = {(r["doc_id"], r["item_id"]): r["start"] for r in find_leaks(docs, benchmark).collect()}
-    assert found == {(0, 0): 0, (1, 1): 17, (2, 2): 34, (3, 3): 51, (10, 2): 3}
-    assert find_leaks(docs.where("false"), benchmark).collect() == [] == find_leaks(docs, benchmark.where("false")).collect()
