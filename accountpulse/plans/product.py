@@ -86,14 +86,19 @@ def user_retention_cohorts(app: DataFrame, sessions: DataFrame, cfg: ReportConfi
     return by_k.join(sizes, "cohort").select("cohort", "k", "cohort_size", "active_users")
 
 
-def approx_engaged_users_monthly(tables, cfg: ReportConfig | None = None, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct app users per local month and kept company (HyperLogLog++ sketch,
-    relative standard deviation ``rsd``) for fast dashboards."""
+def approx_engaged_users_monthly(tables, cfg: ReportConfig | None = None, precision: int = 12) -> DataFrame:
+    """Approximate distinct app users per local month and kept company, for fast dashboards.
+
+    HyperLogLog sketches of up to 2^``precision`` bytes (12: a standard error of 1.6 %) grow with
+    their users, so the many small companies need a few bytes each.
+    """
     cfg = cfg or ReportConfig()
     app = tables["app_actions"].select(month_label(local_date("base_date", cfg.zone)).alias("month"),
                                        "user_id", "contract_id")
     rows = attribute_companies(app, tables, cfg, ref_col=None)
-    return rows.groupBy("month", "company_id").agg(F.approx_count_distinct("user_id", rsd).alias("users_approx"))
+    user = F.when(c("user_id").isNotNull(), F.xxhash64("user_id"))
+    return rows.groupBy("month", "company_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(user, precision)).alias("users_approx"))
 
 
 def approx_top_contents(app: DataFrame, cfg: ReportConfig | None = None, k: int = 20) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from accountpulse.plans.fee_movement import net_revenue_retention
 from accountpulse.plans.quality import profile_table
 from accountpulse.sources.schemas import SCHEMAS
 from accountpulse.sources.tables import load_tables
+from accountpulse.streaming import jobs as streams
 
 EARLY = dt.timedelta(days=200)
 
@@ -52,6 +54,59 @@ def test_late_and_repeated_actions_are_stored_once(spark, inbox, scratch):
     assert {(r[0], r[1]): r[2] for r in visitors.collect()} == {k: len(v) for k, v in expected.items()}
 
 
+def test_companies_added_while_a_stream_runs_count(spark, scratch, monkeypatch):
+    """The second file's session belongs to a company that is registered only after the first micro-batch."""
+    folder, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+
+    def put(name: str, *rows: dict) -> None:
+        schema = SCHEMAS[name]
+        spark.createDataFrame([tuple(r.get(f) for f in schema.names) for r in rows], schema).coalesce(1).write.mode("append").parquet(
+            os.path.join(folder, f"{name}.parquet"))
+
+    def session(event: str, company: str) -> dict:
+        day = dt.datetime(2026, 3, 2, 15)
+        return {"event_id": event, "day": day, "_synced_at": day, "status": "paid", "b2_type": "B2B", "company_id": company}
+
+    monkeypatch.setattr(streams, "INTERVAL", "1 second")
+    put("contracts", {"id": "k1", "company_id": 1})
+    put("company", {"id": 1, "name": "First"})
+    put("sessions", session("a", "1"))
+    stream = streams.start_paid_sessions_daily(spark, folder, out, available_now=False)
+    try:
+        stream.processAllAvailable()
+        put("company", {"id": 2, "name": "Second"})
+        put("sessions", session("b", "2"), session("a", "1"))
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert {(r["company_id"], r["sessions"]) for r in streams.paid_sessions_daily_result(spark, out).collect()} == {(1, 1), (2, 1)}
+
+
+def test_late_rows_per_source_and_day(spark, data_dir):
+    folder, zone = os.path.join(data_dir, "sf0.001"), ReportConfig().zone
+    tables, expected = load_tables(spark, folder), {}
+    for name, event in (("sessions", "day"), ("app_actions", "base_date")):
+        for r in tables[name].select(F.to_date(F.from_utc_timestamp(event, zone)).alias("date"), event, "_synced_at").collect():
+            lag = (r["_synced_at"] - r[event]) / dt.timedelta(hours=1)
+            rows, late, most = expected.get((name, r["date"]), (0, 0, lag))
+            expected[name, r["date"]] = rows + 1, late + (lag > 48), max(most, lag)
+    found = {(r["table"], r["local_date"]): r for r in jobs.stream_late_arrival_monitor(spark, folder).collect()}
+    assert found.keys() == expected.keys()
+    assert all((found[k]["rows"], found[k]["late_rows"], found[k]["max_lag_hours"]) == (n, late, pytest.approx(most))
+               for k, (n, late, most) in expected.items())
+
+
+def test_most_opened_contents(spark, data_dir):
+    folder, zone = os.path.join(data_dir, "sf0.01"), ReportConfig().zone
+    opened = load_tables(spark, folder)["app_actions"].where("source = 'content' AND interaction = 'open' AND content_id IS NOT NULL")
+    counts = {}
+    for r in opened.select(F.date_format(F.from_utc_timestamp("base_date", zone), "yyyy-MM").alias("month"), "content_id").collect():
+        counts.setdefault(r["month"], Counter())[r["content_id"]] += 1
+    expected = {(month, content, n) for month, of_month in counts.items()
+                for content, n in sorted(of_month.items(), key=lambda pair: (-pair[1], pair[0]))[:20]}
+    assert {tuple(r) for r in jobs.approx_top_contents(spark, folder).select("month", "content_id", "opens_approx").collect()} == expected
+
+
 def test_retention_is_an_exact_quotient(spark, data_dir):
     fees = load_tables(spark, os.path.join(data_dir, "sf0.01"))["saas_fee_payments"]
     rows = [r for r in net_revenue_retention(fees).collect() if r["nrr"] is not None]
