@@ -59,7 +59,9 @@ def near_words(words: DataFrame, least_letters: int) -> DataFrame:
 
     signed = words.select("word", "n", F.explode(signed_by("word")).alias("signature"))
     other = signed.select("signature", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = (signed.join(other, "signature")
+    # Merge joins here and below: the file of some hundred thousand words is small enough to be broadcast,
+    # but their signatures are not, and the words themselves grow with the texts.
+    pairs = (signed.join(other.hint("merge"), "signature")
              .where((F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
              .select("word", "n", "near", "near_n").distinct())
     ways = F.array(F.struct("word", "n", "near", "near_n"),
@@ -71,7 +73,7 @@ def roots(forms: DataFrame, longest: int) -> DataFrame:
     """(word, root) of (word, form) rows: the last form reached in at most ``longest`` steps."""
     links = stored(forms.select("word", F.col("form").alias("root")), "spelling-forms")
     for _ in range(math.ceil(math.log2(max(1, longest)))):
-        onward = links.select(F.col("word").alias("root"), F.col("root").alias("last"))
+        onward = links.select(F.col("word").alias("root"), F.col("root").alias("last")).hint("merge")
         links = stored(links.join(onward, "root", "left").select("word", F.coalesce("last", "root").alias("root")), "spelling-forms")
     return links
 
@@ -98,7 +100,7 @@ def spelling_variants(docs: DataFrame, text: str = "text", least_letters: int =
     # Every step to a form multiplies the count, which bounds the number of steps.
     most = words.agg(F.max("n")).first()[0] or 1
     last = roots(formed.where("form IS NOT NULL"), 1 + int(math.log(most, times)))
-    return words.join(formed, "word", "left").join(last, "word", "left").select(
+    return words.join(formed.hint("merge"), "word", "left").join(last.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), "form_n")
 
 

@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from accountpulse.llm.spelling import LETTERS, PARTS, signatures, spelling_variants
+from accountpulse.llm.spelling import LETTERS, PARTS, near_words, signatures, spelling_variants
 from tests.llm._texts import SCHEMA, odd_rows
 
 
@@ -59,3 +59,13 @@ def test_forms_and_roots_against_all_pairs(spark):
     assert found == expected(texts)
     assert sum(r[0] != r[1] for r in found.values() if r[0]) > 10
     assert spelling_variants(docs.where("false")).collect() == []
+
+
+def test_no_table_of_words_is_broadcast(spark, tmp_path):
+    path = str(tmp_path / "words")
+    spark.createDataFrame([("letter", 30), ("lettar", 5)], "word string, n long").write.parquet(path)
+    near = near_words(spark.read.parquet(path), 6)
+    variants = spelling_variants(spark.createDataFrame([("letter " * 30 + "lettar " * 5,)], "text string"))
+    for found in (near, variants):
+        assert found.count() == 2
+        assert "Broadcast" not in found._jdf.queryExecution().sparkPlan().toString()
