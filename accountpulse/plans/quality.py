@@ -17,7 +17,7 @@ QUALITY_TABLES = ("company", "contracts", "plans", "saas_fee_payments", "saas_mo
                   "business_charges")
 
 
-# Column name of the records that carry a whole row (no real column starts with NUL).
+# Column name of the records that count repeated rows (no real column starts with NUL).
 _ROW = "\u0000row"
 
 
@@ -25,33 +25,32 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
     """One row per column of ``df``: rows, NULLs, distinct non-NULL values, repeated rows and
     repeated first-column keys.
 
-    One scan: each row becomes one (column, value) record per column plus one record
-    carrying the whole row as a struct (grouping on a struct compares every field
-    exactly). The records are counted per distinct (column, value, row) with a partial
-    aggregation, so all distinct counts and the repeated-row count come out of that one
-    aggregation instead of one distinct aggregate per column and a second scan.
+    One scan: equal rows are counted first (every field is compared exactly). Each different
+    row then becomes one (column, value) record per column, with its number of copies, plus
+    one record with its repeats. The records are added up per distinct (column, value) with
+    a partial aggregation.
     """
     cols = df.columns
     first = cols[0]
-    whole_row = F.struct(*[c(x) for x in cols])
-    row_type = df.select(whole_row.alias("r")).schema["r"].dataType
-    records = [F.struct(F.lit(x).alias("column"), c(x).cast("string").alias("value"),
-                        F.lit(None).cast(row_type).alias("row")) for x in cols]
+    # Rows are spread before they are counted. A file's row group may hold millions of rows, all distinct
+    # in some column, and the task that reads it would keep a record of each.
+    copies = (df.select(F.struct(*[c(x) for x in cols]).alias("row")).repartition("row")
+              .groupBy("row").agg(F.count(F.lit(1)).alias("n")))
+    records = [F.struct(F.lit(x).alias("column"), c("row")[x].cast("string").alias("value"), c("n")) for x in cols]
     records.append(F.struct(F.lit(_ROW).alias("column"), F.lit(None).cast("string").alias("value"),
-                            whole_row.alias("row")))
-    per_value = (df.select(F.inline(F.array(*records))).groupBy("column", "value", "row")
-                 .agg(F.count(F.lit(1)).alias("n")))
-    # Second step, still one chain: per column (and for the whole-row records) the counts,
+                            (c("n") - 1).alias("n")))
+    per_value = (copies.select(F.inline(F.array(*records))).groupBy("column", "value")
+                 .agg(F.sum("n").alias("n")))
+    # Second step, still one chain: per column (and for the repeated rows) the counts,
     # then the two table-level figures spread over the table's few result rows.
     per_column = per_value.groupBy("column").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(c("value").isNull(), c("n"))), F.lit(0)).alias("nulls"),
         F.count("value").alias("distinct_values"),
-        F.sum(F.when(c("row").isNotNull(), c("n") - 1)).alias("_row_repeats"),
         F.coalesce(F.sum(F.when(c("value").isNotNull(), c("n") - 1)), F.lit(0)).alias("_value_repeats"))
     per_table = Window.partitionBy("_t")
     out = (per_column.withColumn("_t", F.lit(table))
-           .withColumn("dup_rows", F.max(F.when(c("column") == _ROW, c("_row_repeats"))).over(per_table))
+           .withColumn("dup_rows", F.max(F.when(c("column") == _ROW, c("rows"))).over(per_table))
            .withColumn("dup_keys", F.max(F.when(c("column") == first, c("_value_repeats"))).over(per_table))
            .where(c("column") != _ROW))
     # Every column has a row, also if the table is empty.

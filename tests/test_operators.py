@@ -314,6 +314,17 @@ def test_quality_report_is_written_and_fails_on_unfilled_identifiers(spark, scra
     assert spark.read.parquet(bad_path).count() > 0
 
 
+def test_quality_profile_counts_rows_in_pieces_of_bounded_size(spark):
+    from accountpulse.plans.quality import profile_table
+
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "id long, name string").coalesce(1)
+    found = profile_table(df, "t")
+    assert sorted(tuple(r) for r in found.collect()) == [("t", "id", 3, 0, 2, 1, 1), ("t", "name", 3, 1, 1, 1, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Read from below: rows are spread before each becomes one record per column.
+    assert plan.index("RepartitionByExpression") > plan.index("Generate inline")
+
+
 def test_broadcast_check_bounds_rows_and_bytes(spark):
     from accountpulse.operators.broadcast import is_small
 
